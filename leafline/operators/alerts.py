@@ -8,7 +8,7 @@ error record itself never alerts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,3 +70,55 @@ def flag_alerts(
     return joined.withColumn("reading_alert", ~F.col("reading_error") & fires).drop(
         "temperature_mean", "temperature_sd", "moisture_mean", "moisture_sd"
     )
+
+
+def baseline_alerts(
+    readings: DataFrame,
+    k: float = 2.0,
+    lookback_seconds: int = 24 * 3600,
+    plant: str = "plant_id",
+    time: str = "reading_time_taken",
+) -> DataFrame:
+    """Compare each non-error reading with its plant's own prior readings.
+
+    The baseline of a reading at ``t`` is every non-error reading of the
+    same plant in ``[t - lookback, t)``; readings at the same instant are
+    not part of it. A reading fires when a measure lies more than ``k``
+    sample deviations from the baseline mean; a measure with fewer than
+    two baseline values, or a null value, never fires. An unset error
+    flag counts as "not an error".
+
+    The time range is cut into buckets one look-back long and the window
+    is partitioned by ``(plant, bucket)``. Each reading also enters the
+    next bucket as context, which is all a reading can look back to. So no
+    window partition holds more than two look-backs of one plant, however
+    many rows that plant has in total.
+    """
+    span = lookback_seconds * 1_000_000
+    t_us = F.unix_micros(F.col(time))
+    base = (
+        readings.where(F.col(plant).isNotNull() & F.col(time).isNotNull()
+                       & ~F.coalesce(F.col("reading_error"), F.lit(False)))
+        .withColumn("_t", t_us)
+        .withColumn("_temp", _measure(F.col("reading_temperature")))
+        .withColumn("_moist", _measure(F.col("reading_soil_moisture")))
+        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(span)))
+    )
+    own = base.withColumn("_own", F.lit(True))
+    context = base.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
+    w = Window.partitionBy(plant, "_bucket").orderBy("_t").rangeBetween(-span, -1)
+    stats = own.unionByName(context).select(
+        "*",
+        F.avg("_temp").over(w).alias("temperature_mean"),
+        F.stddev_samp("_temp").over(w).alias("temperature_sd"),
+        F.avg("_moist").over(w).alias("moisture_mean"),
+        F.stddev_samp("_moist").over(w).alias("moisture_sd"),
+    ).where(F.col("_own"))
+
+    def fires(v: str, mean: str, sd: str) -> Column:
+        return F.coalesce(F.abs(F.col(v) - F.col(mean)) > F.lit(k) * F.col(sd), F.lit(False))
+
+    return stats.withColumn(
+        "baseline_alert",
+        fires("_temp", "temperature_mean", "temperature_sd") | fires("_moist", "moisture_mean", "moisture_sd"),
+    ).drop("_t", "_temp", "_moist", "_bucket", "_own")

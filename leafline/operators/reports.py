@@ -116,11 +116,12 @@ def alerts_by_time_of_day(view: DataFrame) -> DataFrame:
     )
 
 
-_SERIES_ORDER = [
-    F.col("species_name").asc_nulls_last(),
-    F.col("reading_time_taken").asc_nulls_last(),
-    F.col("reading_id").asc(),
-]
+def _series_order():
+    return [
+        F.col("species_name").asc_nulls_last(),
+        F.col("reading_time_taken").asc_nulls_last(),
+        F.col("reading_id").asc(),
+    ]
 
 
 def temperature_series(view: DataFrame, species: Sequence[str] | None = None) -> DataFrame:
@@ -128,7 +129,7 @@ def temperature_series(view: DataFrame, species: Sequence[str] | None = None) ->
     rows = _keep_listed(view, "species_name", species).select(
         "reading_id", "species_name", "reading_time_taken", *_date_and_time(), "reading_temperature"
     )
-    return with_dense_position(rows, _SERIES_ORDER)
+    return with_dense_position(rows, _series_order())
 
 
 def moisture_series(view: DataFrame, species: Sequence[str] | None = None) -> DataFrame:
@@ -139,7 +140,7 @@ def moisture_series(view: DataFrame, species: Sequence[str] | None = None) -> Da
         .select("reading_id", "species_name", "reading_time_taken", *_date_and_time(),
                 "reading_soil_moisture")
     )
-    return with_dense_position(rows, _SERIES_ORDER)
+    return with_dense_position(rows, _series_order())
 
 
 def alerts_by_country(view: DataFrame) -> DataFrame:

@@ -43,8 +43,17 @@ def _close(a, b, rel=1e-9):
     return a == b
 
 
+def _sortable(x):
+    if isinstance(x, float) and math.isfinite(x):
+        return f"{x:.6e}"
+    return str(x)
+
+
 def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
+    """Sort on exact values first, then on floats rounded to a few digits."""
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    rounded = tuple((x is None, _sortable(x)) for x in row if isinstance(x, float))
+    return exact + rounded
 
 
 def assert_same_rows(spark_df, con, sql, rel=1e-9, columns=None):
