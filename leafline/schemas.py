@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -131,3 +132,91 @@ class TableSpec:
     required: tuple[str, ...]
     parents: tuple[ParentLink, ...] = field(default_factory=tuple)
     keep_incomplete: bool = False
+    stored_keys: Callable | None = None
+
+    @property
+    def output_columns(self) -> list[str]:
+        """The table's columns in stored order."""
+        return STORE_SCHEMAS[self.name].fieldNames()
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+_L, _S, _D, _B, _TS = T.LongType(), T.StringType(), T.DoubleType(), T.BooleanType(), T.TimestampType()
+
+# The nine tables of the normalised store, in load order (parents first).
+STORE_SCHEMAS: dict[str, T.StructType] = {
+    "country": _schema(("country_id", _L), ("country_name", _S)),
+    "botanist": _schema(("botanist_id", _L), ("botanist_name", _S), ("botanist_email", _S), ("botanist_phone", _S)),
+    "license": _schema(("license_id", _L), ("license_number", _L), ("license_name", _S), ("license_url", _S)),
+    "city": _schema(("city_id", _L), ("city_name", _S), ("country_id", _L)),
+    "origin": _schema(("origin_id", _L), ("origin_longitude", _D), ("origin_latitude", _D), ("city_id", _L)),
+    "image": _schema(("image_id", _L), ("image_original_url", _S), ("image_regular_url", _S),
+                     ("image_medium_url", _S), ("image_small_url", _S), ("image_thumbnail_url", _S),
+                     ("license_id", _L)),
+    "species": _schema(("species_id", _L), ("species_name", _S), ("species_scientific_name", _S), ("image_id", _L)),
+    "plant": _schema(("plant_id", _L), ("origin_id", _L), ("species_id", _L)),
+    "reading": _schema(("reading_id", _L), ("reading_last_watered", _TS), ("reading_time_taken", _TS),
+                       ("reading_soil_moisture", _D), ("reading_temperature", _D), ("reading_error", _B),
+                       ("reading_alert", _B), ("botanist_id", _L), ("plant_id", _L)),
+}
+
+LOAD_ORDER = tuple(STORE_SCHEMAS)
+
+_URLS = ("image_original_url", "image_regular_url", "image_medium_url", "image_small_url", "image_thumbnail_url")
+_READING_VALUES = ("reading_last_watered", "reading_time_taken", "reading_soil_moisture", "reading_temperature",
+                   "reading_error", "reading_alert")
+
+# How each table is filled from clean rows, with single-column natural keys.
+SINGLE_KEY_SPECS: dict[str, TableSpec] = {
+    "country": TableSpec("country", "country_id", ("country_name",), ("country_name",), ("country_name",)),
+    "botanist": TableSpec("botanist", "botanist_id", ("botanist_name", "botanist_email", "botanist_phone"),
+                          ("botanist_email",), ("botanist_name", "botanist_email", "botanist_phone")),
+    "license": TableSpec("license", "license_id", ("license_number", "license_name", "license_url"),
+                         ("license_number",), ("license_number", "license_name", "license_url")),
+    "city": TableSpec("city", "city_id", ("city_name",), ("city_name",), ("city_name", "country_name"),
+                      (ParentLink("country", "country_id", ("country_name",), ("country_name",)),)),
+    "origin": TableSpec("origin", "origin_id", ("origin_longitude", "origin_latitude"), ("origin_longitude",),
+                        ("origin_longitude", "origin_latitude", "city_name"),
+                        (ParentLink("city", "city_id", ("city_name",), ("city_name",)),)),
+    "image": TableSpec("image", "image_id", _URLS, ("image_original_url",), (*_URLS, "license_number"),
+                       (ParentLink("license", "license_id", ("license_number",), ("license_number",)),)),
+    "species": TableSpec("species", "species_id", ("species_name", "species_scientific_name"), ("species_name",),
+                         ("species_name", "species_scientific_name", "image_original_url"),
+                         (ParentLink("image", "image_id", ("image_original_url",), ("image_original_url",)),)),
+    "plant": TableSpec("plant", None, ("plant_id",), ("plant_id",), ("plant_id", "species_name", "origin_longitude"),
+                       (ParentLink("species", "species_id", ("species_name",), ("species_name",)),
+                        ParentLink("origin", "origin_id", ("origin_longitude",), ("origin_longitude",)))),
+    "reading": TableSpec("reading", "reading_id", _READING_VALUES, ("reading_time_taken",), (),
+                         (ParentLink("plant", "plant_id", ("plant_id",), ("plant_id",)),
+                          ParentLink("botanist", "botanist_id", ("botanist_email",), ("botanist_email",))),
+                         keep_incomplete=True),
+}
+
+
+def _city_keys_with_country(store: dict):
+    """Stored cities keyed on (city_name, the name of the city's country)."""
+    city = store["city"].select("city_id", "city_name", "country_id")
+    country = store["country"].select("country_id", "country_name")
+    return city.join(country, "country_id", "left").select("city_name", "country_name", city["city_id"].alias("_id"))
+
+
+# Composite natural keys: readings on (plant, time), cities on (name, country), origins on (latitude, longitude).
+COMPOSITE_KEY_SPECS: dict[str, TableSpec] = {
+    **SINGLE_KEY_SPECS,
+    "city": replace(SINGLE_KEY_SPECS["city"], key=("city_name", "country_name"),
+                    stored_keys=_city_keys_with_country),
+    "origin": replace(
+        SINGLE_KEY_SPECS["origin"], key=("origin_latitude", "origin_longitude"),
+        parents=(ParentLink("city", "city_id", ("city_name", "country_name"), ("city_name", "country_name")),),
+    ),
+    "plant": replace(
+        SINGLE_KEY_SPECS["plant"],
+        parents=(ParentLink("species", "species_id", ("species_name",), ("species_name",)),
+                 ParentLink("origin", "origin_id", ("origin_latitude", "origin_longitude"),
+                            ("origin_latitude", "origin_longitude"))),
+    ),
+    "reading": replace(SINGLE_KEY_SPECS["reading"], key=("plant_id", "reading_time_taken")),
+}
