@@ -80,10 +80,14 @@ def rows_added(spark: SparkSession, added: dict[str, DataFrame]) -> DataFrame:
 
 
 def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transform every poll once and keep the clean rows as a table for all load steps."""
-    path = scratch_dir(spark, "clean")
-    write_clean_table(transform_rows(spark, data_dir), path)
-    return read_clean_table(spark, path)
+    """Transform every poll once and keep the clean rows for all nine load steps.
+
+    The rows are checkpointed to the shared checkpoint folder: one write,
+    no per-poll folders, and a lost executor re-reads them instead of
+    re-running the transform.
+    """
+    checkpoint_root(spark)
+    return transform_rows(spark, data_dir).checkpoint(eager=True)
 
 
 def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> ParquetStore:

@@ -90,12 +90,14 @@ class ParquetStore:
             *[F.col(f.name).cast(f.dataType) for f in schema.fields]
         )
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, runs: list[str] | None = None) -> DataFrame:
         """The seed rows and every committed run's rows of ``name``."""
-        return self.seed(name).unionByName(self.appended(name))
+        return self.seed(name).unionByName(self.appended(name, runs))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in STORE_SCHEMAS}
+        """All nine tables as of one reading of the commit log."""
+        runs = self.committed_runs()
+        return {name: self.table(name, runs) for name in STORE_SCHEMAS}
 
     # -- writing ---------------------------------------------------------
 
