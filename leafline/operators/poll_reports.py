@@ -339,3 +339,25 @@ def approx_live_plants_per_hour(records: DataFrame, rsd: float = 0.01) -> DataFr
             F.count(F.lit(1)).alias("records"),
         )
     )
+
+
+def sensor_gaps(rows: DataFrame, limit_seconds: int = 600) -> DataFrame:
+    """Per plant, gaps between consecutive timed readings longer than ``limit_seconds``.
+
+    Consecutive means adjacent in (reading time, poll, endpoint) order. Each
+    reading is joined to the one before it by global position, so a plant
+    with a very long history is still spread over many tasks.
+    """
+    timed = _timed_plant_rows(rows).select("plant_id", *ROW_ORDER)
+    numbered = with_dense_position(timed, [F.col("plant_id"), *[F.col(c) for c in ROW_ORDER]], name="_p")
+    previous = numbered.select(
+        (F.col("_p") + 1).alias("_p"), F.col("plant_id").alias("_prev_plant"),
+        F.col("reading_time_taken").alias("gap_start"),
+    )
+    gap = (F.unix_micros("reading_time_taken") - F.unix_micros("gap_start")) / F.lit(60_000_000.0)
+    return (
+        numbered.join(previous, "_p")
+        .where(F.col("_prev_plant") == F.col("plant_id"))
+        .select("plant_id", "gap_start", F.col("reading_time_taken").alias("gap_end"), gap.alias("gap_minutes"))
+        .where(F.col("gap_minutes") > F.lit(limit_seconds / 60.0))
+    )

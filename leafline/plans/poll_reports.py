@@ -234,3 +234,20 @@ SELECT reading_time_taken, count(DISTINCT plant_id) AS plants, count(*) AS rows,
 FROM {_ROWS} WHERE reading_time_taken IS NOT NULL AND plant_id IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT plant_id) >= 2
 """
+
+
+def sensor_gaps(spark: SparkSession, data_dir: str, limit_seconds: int = 600) -> DataFrame:
+    """Per plant, stretches longer than ``limit_seconds`` without a timed reading."""
+    return P.sensor_gaps(transform_rows(spark, data_dir), limit_seconds)
+
+
+SENSOR_GAPS_SQL = f"""
+WITH q AS (
+  SELECT plant_id,
+    lag(reading_time_taken) OVER (PARTITION BY plant_id ORDER BY reading_time_taken, poll_id, endpoint_id) AS gap_start,
+    reading_time_taken AS gap_end
+  FROM {_ROWS} WHERE plant_id IS NOT NULL AND reading_time_taken IS NOT NULL
+)
+SELECT plant_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 AS gap_minutes
+FROM q WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 > 10
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("late_arrivals", R.late_arrivals, R.LATE_ARRIVALS_SQL),
     ("quarantine_bad_records", R.quarantine_bad_records, R.QUARANTINE_BAD_RECORDS_SQL),
     ("reading_key_collisions", R.reading_key_collisions, R.READING_KEY_COLLISIONS_SQL),
+    ("sensor_gaps", R.sensor_gaps, R.SENSOR_GAPS_SQL),
 ]
 
 
