@@ -19,7 +19,7 @@ from leafline.operators.cleaning import clean_flat, distinct_records, flatten_re
 from leafline.functions.text import clean_email, clean_phone, title_case
 from leafline.functions.times import parse_iso_utc
 from leafline.schemas import CLEAN_ROW
-from leafline.session import scratch_dir, use_utc
+from leafline.session import checkpoint_root, scratch_dir, use_utc
 from leafline.sources.clean_csv import read_clean_csv, write_clean_csv
 from leafline.sources.tables import read_sensor_polls
 
@@ -132,14 +132,19 @@ def transform_poll(spark: SparkSession, data_dir: str, poll_ids: Sequence[int] |
                    clean_path: str | None = None) -> DataFrame:
     """The transform job: clean rows of the chosen polls written as the clean table.
 
-    Returns the rows read back from the table. ``clean_path`` defaults to a
-    new folder below the session's checkpoint root.
+    The rows are materialised once (a checkpoint in the shared folder),
+    written partitioned by poll (a poll written again replaces its
+    partition), and returned from the checkpoint, so the caller does not
+    pay for listing one folder per poll. ``clean_path`` defaults to a new
+    folder below the session's checkpoint root.
     """
     path = clean_path or scratch_dir(spark, "clean")
-    write_clean_table(transform_rows(spark, data_dir, poll_ids), path)
-    rows = read_clean_table(spark, path)
-    if poll_ids is not None:
-        rows = rows.where(F.col("poll_id").isin(list(poll_ids)))
+    # Writing straight from the transform plan re-evaluates it inside the
+    # partitioned sort and was over ten times slower than writing the
+    # materialised rows.
+    checkpoint_root(spark)
+    rows = transform_rows(spark, data_dir, poll_ids).checkpoint(eager=True)
+    write_clean_table(rows, path)
     return rows
 
 

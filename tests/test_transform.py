@@ -23,3 +23,16 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_clean_table_reads_back_equal_and_reruns_replace_polls(spark, small_dir, tmp_path):
+    path = str(tmp_path / "clean")
+    rows = T.transform_poll(spark, small_dir, clean_path=path)
+    written = T.read_clean_table(spark, path).collect()
+    key = lambda r: (r.poll_id, r.endpoint_id)
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(map(tuple, written), key=str)
+    polls = sorted({r.poll_id for r in rows.select("poll_id").distinct().collect()})[:3]
+    again = T.transform_poll(spark, small_dir, poll_ids=polls, clean_path=path)
+    assert {r.poll_id for r in again.select("poll_id").distinct().collect()} == set(polls)
+    after = T.read_clean_table(spark, path).collect()
+    assert sorted(map(tuple, after), key=str) == sorted(map(tuple, written), key=str)
