@@ -49,25 +49,37 @@ def load_polls(
     """
     checkpoint_root(spark)
     pending = (
-        clean.join(F.broadcast(store.loaded_polls()), "poll_id", "left_anti")
+        clean.join(store.loaded_polls(), "poll_id", "left_anti")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        current = store.tables()
+        runs = store.committed_runs()
+        current = store.tables(runs)
+        tops = store.max_ids(runs)
         run_id = store.new_run_id()
         views: dict[str, DataFrame] = {}
         added: dict[str, DataFrame] = {}
+        new_tops: dict[str, int] = {}
         for name in tables:
             spec = specs[name]
-            top = N.max_id(current[name], spec.id_column) if spec.id_column else 0
-            rows = N.new_table_rows(spec, pending, current, views, top)
+            stored = current
+            if "reading_time_taken" in spec.key:
+                # Only stored readings in the batch's time range can share its keys.
+                t_us = F.unix_micros("reading_time_taken")
+                first, last = pending.agg(F.min(t_us), F.max(t_us)).collect()[0]
+                if first is not None:
+                    stored = {**current, name: store.readings_between(first, last, runs)}
+            top = tops.get(name, 0) if spec.id_column else 0
+            rows = N.new_table_rows(spec, pending, stored, views, top)
             if name != "reading":
                 # Dimension-sized: cut the lineage so children look up a fixed set of new rows.
                 rows = rows.checkpoint(eager=True)
                 views[name] = N.lookup_view(spec, current, rows)
             added[name] = store.stage(run_id, name, rows)
+            if spec.id_column:
+                new_tops[name] = top + added[name].count()
         if commit:
-            store.commit(run_id, pending.select("poll_id").distinct())
+            store.commit(run_id, pending.select("poll_id").distinct(), new_tops)
     finally:
         pending.unpersist()
     return added

@@ -26,6 +26,8 @@ from leafline.schemas import STORE_SCHEMAS
 from leafline.sources.tables import table_path
 
 _COMMITS = "_commits"
+_IDS = "_ids"
+_SEED_IDS = "_seed_ids"
 
 
 def _folder_schema(name: str) -> T.StructType:
@@ -94,11 +96,61 @@ class ParquetStore:
         """The seed rows and every committed run's rows of ``name``."""
         return self.seed(name).unionByName(self.appended(name, runs))
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self, runs: list[str] | None = None) -> dict[str, DataFrame]:
         """All nine tables as of one reading of the commit log."""
-        runs = self.committed_runs()
+        runs = self.committed_runs() if runs is None else runs
         return {name: self.table(name, runs) for name in STORE_SCHEMAS}
 
+    def readings_between(self, first_us: int, last_us: int, runs: list[str]) -> DataFrame:
+        """Stored readings taken between two instants, in epoch microseconds (inclusive).
+
+        The time filter reaches the Parquet scans (row groups outside the
+        range are skipped), and appended runs are also pruned by their
+        ``reading_date`` folders, so checking a batch's reading times
+        against the store reads only the days the batch covers.
+        """
+        schema = STORE_SCHEMAS["reading"]
+        t = F.col("reading_time_taken")
+        first, last = F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us))
+        in_range = (t >= first) & (t <= last)
+        seed = self.seed("reading").where(in_range)
+        if not runs:
+            return seed
+        df = self._read_or_none(
+            lambda: self.spark.read.schema(_folder_schema("reading")).parquet(f"{self.root}/reading")
+        )
+        if df is None:
+            return seed
+        days = F.col("reading_date").between(F.to_date(first), F.to_date(last))
+        appended = df.where(F.col("load_run").isin(runs) & days & in_range).select(
+            *[F.col(f.name).cast(f.dataType) for f in schema.fields]
+        )
+        return seed.unionByName(appended)
+
+    def max_ids(self, runs: list[str]) -> dict[str, int]:
+        """The largest surrogate id per table, from small metadata rather than a table scan.
+
+        The seed's maxima are computed once and kept under the store root;
+        each committed run records the largest id it assigned.
+        """
+        seed = self._read_or_none(lambda: self.spark.read.parquet(f"{self.root}/{_SEED_IDS}"))
+        if seed is None:
+            rows = []
+            for name, schema in STORE_SCHEMAS.items():
+                id_col = schema.fieldNames()[0]
+                value = self.seed(name).agg(F.max(id_col)).collect()[0][0]
+                rows.append((name, int(value or 0)))
+            seed = self.spark.createDataFrame(rows, "table_name string, max_id bigint")
+            seed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{_SEED_IDS}")
+        tops = {r.table_name: r.max_id for r in seed.collect()}
+        if runs:
+            runs_ids = self._read_or_none(lambda: self.spark.read.parquet(f"{self.root}/{_IDS}"))
+            if runs_ids is not None:
+                for r in (runs_ids.where(F.col("load_run").isin(runs))
+                          .groupBy("table_name").agg(F.max("max_id").alias("m")).collect()):
+                    tops[r.table_name] = max(tops.get(r.table_name, 0), int(r.m))
+        return tops
+
     # -- writing ---------------------------------------------------------
 
     @staticmethod
@@ -122,8 +174,14 @@ class ParquetStore:
         )
         return staged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def commit(self, run_id: str, polls: DataFrame) -> None:
-        """Make a staged run visible by recording its polls."""
+    def commit(self, run_id: str, polls: DataFrame, max_ids: dict[str, int] | None = None) -> None:
+        """Make a staged run visible by recording its polls (and the largest ids it assigned)."""
+        if max_ids:
+            ids = self.spark.createDataFrame(
+                [(run_id, name, int(v)) for name, v in max_ids.items()],
+                "load_run string, table_name string, max_id bigint",
+            )
+            ids.coalesce(1).write.mode("append").parquet(f"{self.root}/{_IDS}")
         (
             polls.select(F.lit(run_id).alias("load_run"), F.col("poll_id").cast("long"),
                          F.current_timestamp().alias("committed_at"))
