@@ -33,9 +33,9 @@ def test_store_time_range_prunes_appended_days(spark, small_dir, tmp_path):
     runs = store.committed_runs()
     first = 1772409600000000  # 2026-03-02 00:00:00 UTC in microseconds
     df = store.readings_between(first, first + 3600 * 1_000_000, runs)
-    plan = _plan(df)
-    partition_filters = [line for line in plan.split("PartitionFilters: ")[1:] if "reading_date" in line]
-    assert partition_filters and ">= 2026-03-02" in partition_filters[0].split("]")[0]
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
+    assert any("reading_date" in line and ">= 2026-03-02" in line for line in partition_filters)
     assert "GreaterThanOrEqual(reading_time_taken" in plan
     rows = df.collect()
     assert rows and all(r.reading_time_taken.date().isoformat() == "2026-03-02" for r in rows)
