@@ -32,7 +32,7 @@ def test_store_time_range_prunes_appended_days(spark, small_dir, tmp_path):
     load.load_polls(spark, transform.transform_rows(spark, small_dir), store)
     runs = store.committed_runs()
     first = 1772409600000000  # 2026-03-02 00:00:00 UTC in microseconds
-    df = store.readings_between(first, first + 3600 * 1_000_000, runs)
+    df = store.readings_between(first, first + 86400 * 1_000_000 - 1, runs)
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
     assert any("reading_date" in line and ">= 2026-03-02" in line for line in partition_filters)
