@@ -97,7 +97,7 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 
-# --- Reference SQL -------------------------------------------------------
+# --- Equivalent SQL ------------------------------------------------------
 
 WIDE_READINGS_SQL = """
 SELECT r.reading_id, r.reading_last_watered, r.reading_time_taken, r.reading_soil_moisture,

@@ -271,7 +271,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_constraints({name: read_table(spark, data_dir, name) for name in STORE_SCHEMAS})
 
 
-# --- Reference SQL -------------------------------------------------------
+# --- Equivalent SQL ------------------------------------------------------
 
 FIRST_ROW_PER_KEY_SQL = f"""
 SELECT poll_id, endpoint_id, reading_time_taken FROM ({TRANSFORM_POLL_SQL})

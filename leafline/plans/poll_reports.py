@@ -98,7 +98,7 @@ def approx_live_plants_per_hour(spark: SparkSession, data_dir: str) -> DataFrame
     return P.approx_live_plants_per_hour(distinct_polls(spark, data_dir))
 
 
-# --- Reference SQL -------------------------------------------------------
+# --- Equivalent SQL ------------------------------------------------------
 
 _ROWS = f"({TRANSFORM_POLL_SQL})"
 

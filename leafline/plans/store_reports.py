@@ -104,7 +104,7 @@ def plant_baseline_alerts(spark: SparkSession, data_dir: str, k: float = 2.0,
     )
 
 
-# --- Reference SQL -------------------------------------------------------
+# --- Equivalent SQL ------------------------------------------------------
 
 RECENT_READINGS_SQL = """
 SELECT * FROM reading

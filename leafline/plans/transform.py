@@ -155,7 +155,7 @@ def clean_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_csv(spark, path)
 
 
-# --- Reference SQL -------------------------------------------------------
+# --- Equivalent SQL ------------------------------------------------------
 
 # One row per distinct landed record.
 DISTINCT_POLLS_SQL = """

@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_equivalent_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 

@@ -173,7 +173,7 @@ KEY_CASES = [
 
 @pytest.mark.parametrize("name,job,sql", KEY_CASES, ids=[c[0] for c in KEY_CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_key_operators_match_reference_sql(spark, request, which, name, job, sql):
+def test_key_operators_match_equivalent_sql(spark, request, which, name, job, sql):
     from tests.oracle import assert_same_rows, duck
 
     data_dir = request.getfixturevalue(which)
