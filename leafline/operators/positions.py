@@ -56,12 +56,3 @@ def with_dense_position(
         .drop("_tag", "_part", "_start")
     )
 
-
-def small_ranking(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """1-based ``row_number`` over a whole result that is one row per dimension member.
-
-    Only for inputs bounded by a dimension's size (species, botanists,
-    plants), which fit one task; reading-sized inputs use
-    ``with_dense_position``.
-    """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))

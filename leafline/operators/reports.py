@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.times import time_of_day_text
-from leafline.operators.positions import small_ranking, with_dense_position
+from leafline.operators.positions import with_dense_position
 
 WIDE_COLUMNS = [
     "reading_id", "reading_last_watered", "reading_time_taken", "reading_soil_moisture",
@@ -76,7 +76,7 @@ def total_alerts(view: DataFrame) -> DataFrame:
 def _ranking(view: DataFrame, column: str, names: Sequence[str] | None) -> DataFrame:
     counts = view.groupBy(column).agg(_alert_count())
     counts = _keep_listed(counts, column, names)
-    ranked = small_ranking(counts, [F.col("alert_count").desc(), F.col(column).asc_nulls_last()])
+    ranked = with_dense_position(counts, [F.col("alert_count").desc(), F.col(column).asc_nulls_last()])
     return ranked.select(column, "alert_count", F.col("position").cast("int"))
 
 
