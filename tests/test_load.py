@@ -211,3 +211,16 @@ def test_constraint_violations_against_brute_force(spark, odd_dir):
         want.update({(name, col, "foreign_key", str(v)): n for v, n in counts.items()})
     assert got == want
     assert any(k[2] == "length" for k in got)
+
+
+def test_two_loads_equal_one_combined_load(spark, odd_dir, tmp_path):
+    clean_df = transform_rows(spark, odd_dir)
+    lo, hi = clean_df.agg(F.min("poll_id"), F.max("poll_id")).collect()[0]
+    middle = (lo + hi) // 2
+    once = ParquetStore(spark, str(tmp_path / "once"), seed_dir=odd_dir)
+    L.load_polls(spark, clean_df, once)
+    twice = ParquetStore(spark, str(tmp_path / "twice"), seed_dir=odd_dir)
+    L.load_polls(spark, clean_df.where(F.col("poll_id") <= middle), twice)
+    L.load_polls(spark, clean_df.where(F.col("poll_id") > middle), twice)
+    for name in LOAD_ORDER:
+        assert _rows(_collect(once.table(name)), name) == _rows(_collect(twice.table(name)), name), name
