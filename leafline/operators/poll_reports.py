@@ -271,8 +271,12 @@ def late_arrivals(records: DataFrame, block: int = 4096) -> DataFrame:
     )
 
 
-def quarantine_reasons(records: DataFrame) -> DataFrame:
-    """One row per (record, failed validation rule) of distinct raw records."""
+def quarantine_reasons(records: DataFrame, with_record: bool = False) -> DataFrame:
+    """One row per (record, failed validation rule) of distinct raw records.
+
+    With ``with_record`` every output row also carries the whole record,
+    produced in the same projection (no join back to the records).
+    """
     moisture = F.col("soil_moisture")
     temperature = F.col("temperature")
     rules = [
@@ -284,7 +288,8 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     failed = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
     )
-    return records.select("poll_id", "endpoint_id", F.explode(failed).alias("reason"))
+    kept = records.columns if with_record else ["poll_id", "endpoint_id"]
+    return records.select(*kept, F.explode(failed).alias("reason"))
 
 
 def reading_key_collisions(rows: DataFrame) -> DataFrame:

@@ -78,8 +78,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, quarantine_path:
     """
     path = quarantine_path or scratch_dir(spark, "quarantine")
     records = distinct_polls(spark, data_dir)
-    reasons = P.quarantine_reasons(records)
-    reasons.join(records, ["poll_id", "endpoint_id"]).write.mode("overwrite").partitionBy("reason").parquet(path)
+    P.quarantine_reasons(records, with_record=True).write.mode("overwrite").partitionBy("reason").parquet(path)
     return spark.read.parquet(path).select("poll_id", "endpoint_id", "reason")
 
 
