@@ -19,12 +19,13 @@ RECORD_KEY = ["poll_id", "endpoint_id"]
 def distinct_records(records: DataFrame) -> DataFrame:
     """Collapse records landed more than once.
 
-    Rows sharing ``(poll_id, endpoint_id)`` are exact copies, so de-duplicating
-    on the whole row is the same as on the key; it plans as a hash
-    aggregate with a map-side partial step, so copies are dropped before the
-    shuffle and no hot poll or endpoint lands in one sort.
+    Rows sharing ``(poll_id, endpoint_id)`` are exact copies, so keeping one
+    row per key is the same as de-duplicating whole rows, but groups on two
+    longs instead of hashing every nested field and error text. It plans as
+    a hash aggregate with a map-side partial step, so copies are dropped
+    before the shuffle.
     """
-    return records.distinct()
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def _nan_to_null(c: Column) -> Column:
