@@ -22,7 +22,10 @@ def distinct_records(records: DataFrame) -> DataFrame:
     Rows sharing ``(poll_id, endpoint_id)`` are exact copies, so de-duplicating
     on the whole row is the same as on the key; it plans as a hash
     aggregate with a map-side partial step, so copies are dropped before the
-    shuffle and no hot poll or endpoint lands in one sort.
+    shuffle and no hot poll or endpoint lands in one sort. (Keeping one row
+    per key with ``dropDuplicates`` instead aggregates the nested columns
+    with ``first`` in an object hash aggregate, which falls back to sorting
+    and measured more than twice as slow.)
     """
     return records.distinct()
 
