@@ -25,7 +25,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
     shuffle and no hot poll or endpoint lands in one sort. (Keeping one row
     per key with ``dropDuplicates`` instead aggregates the nested columns
     with ``first`` in an object hash aggregate, which falls back to sorting
-    and measured more than twice as slow.)
+    and measured about a fifth slower.)
     """
     return records.distinct()
 
