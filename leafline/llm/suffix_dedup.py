@@ -122,12 +122,55 @@ def _find_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _distinct_parts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first row of each distinct part, which one every row equals, and how many rows each has."""
+    seen: dict[tuple, int] = {}
+    which = np.array([seen.setdefault(part, len(seen)) for part in zip(*(rows[c].to_pylist() for c in ("core", "left", "right")))])
+    first = np.zeros(len(seen), np.int64)
+    first[which[::-1]] = np.arange(len(which))[::-1]
+    return first, which, np.bincount(which)
+
+
 def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
-    """For parts sorted by core, how far before the anchor their repeated windows start."""
+    """For parts sorted by core, how far before the anchor their repeated windows start: runs from ``near`` to ``far``."""
+    first, which, times = _distinct_parts(rows)
+    context, low = rows["context"].combine_chunks(), rows["low"].to_numpy()
+    rows = rows.take(pa.array(first))
     cores = rows["core"].to_numpy()
     core = np.cumsum(np.append(False, cores[1:] != cores[:-1]))
     left, right = rows["left"].to_pylist(), rows["right"].to_pylist()
     before, after = np.array([len(x) for x in left]), np.array([len(x) for x in right])
+    # Window starts, counted back from the core, for which the part reaches far enough on both sides.
+    most, least = before, PART - after
+    repeated = [np.arange(size) for size in np.where((times > 1) & (most >= least), most - least + 1, 0)]
+    owner = np.repeat(np.arange(len(first)), [len(r) for r in repeated])
+    back = np.concatenate(repeated).astype(np.int64) + least[owner]
+
+    # Parts that occur once may share windows with others of their core; a core with one distinct part needs no sorting.
+    sorted_rows = np.flatnonzero((np.bincount(core) > 1)[core])
+    if len(sorted_rows):
+        more_owner, more_back = _shared_windows([left[i] for i in sorted_rows], [right[i] for i in sorted_rows], core[sorted_rows])
+        more_owner = sorted_rows[more_owner]
+        once = times[more_owner] == 1
+        owner, back = np.append(owner, more_owner[once]), np.append(back, more_back[once])
+    order = np.lexsort((back, owner))
+    owner, back = owner[order], back[order]
+    begins = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (back[1:] != back[:-1] + 1))) if len(owner) else owner
+    near, far, owner = back[begins], back[np.append(begins[1:], len(back)) - 1] if len(begins) else back, owner[begins]
+
+    # Every row gets the runs of the distinct part that it equals.
+    runs = np.bincount(owner, minlength=len(first))
+    start = np.cumsum(runs) - runs
+    row = np.repeat(np.arange(len(which)), runs[which])
+    run = np.arange(len(row)) - np.repeat(np.cumsum(runs[which]) - runs[which], runs[which]) + start[which[row]]
+    return pa.RecordBatch.from_arrays(
+        [context.take(pa.array(row)), pa.array((low[row] + near[run]).astype(np.int32)), pa.array((low[row] + far[run]).astype(np.int32))],
+        ["context", "near", "far"])
+
+
+def _shared_windows(left: list[bytes], right: list[bytes], core: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which parts have windows that another part of the same core has too, and how far before the core these start."""
+    before, after = np.array([len(x) for x in left]), np.array([len(x) for x in right])
     # Symbol 0 ends a string, bytes are 1 to 256, and each core has a symbol of its own above.
     sizes = before + after + 2
     ends = np.cumsum(sizes)
@@ -145,8 +188,7 @@ def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
     windows = symbols[order[:, None] + np.arange(PART + 1)]
     same = (windows[1:] == windows[:-1]).all(axis=1)
     found = order[np.append(same, False) | np.append(False, same)]
-    back = rows["low"].to_numpy()[owner[found]] + middle[owner[found]] - found
-    return pa.RecordBatch.from_arrays([rows["context"].combine_chunks().take(pa.array(owner[found])), pa.array(back.astype(np.int32))], ["context", "back"])
+    return owner[found], middle[owner[found]] - found
 
 
 def _sort_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,14 +228,15 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     shared = parts.groupBy("core").count().where("count > 1").select("core")
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meeting = parts.join(shared, "core").repartition(tasks, "core").sortWithinPartitions("core")
-    partly = meeting.mapInArrow(_sort_parts, "context long, back int").groupBy("context").agg(F.collect_set("back").alias("back"))
+    partly = meeting.mapInArrow(_sort_parts, "context long, near int, far int")
+    partly = partly.groupBy("context").agg(F.collect_set(F.struct("near", "far")).alias("runs"))
 
-    wholly = distinct.where("times > 1").select("context", F.lit(None).cast("array<int>").alias("back"))
+    wholly = distinct.where("times > 1").select("context", F.lit(None).cast("array<struct<near:int,far:int>>").alias("runs"))
     both = wholly.union(stored(partly, "repeated-windows").join(wholly.select("context"), "context", "left_anti"))
     found = contexts.where(f"before + after >= {LENGTH}").join(both, "context")
     whole = F.array(F.struct((F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("end")))
-    windows = F.expr(f"transform(back, b -> named_struct('start', place - b, 'end', place - b + {LENGTH}))")
-    spans = found.select("doc_id", F.when(F.col("back").isNull(), whole).otherwise(windows).alias("spans"))
+    windows = F.expr(f"transform(runs, r -> named_struct('start', place - r.far, 'end', place - r.near + {LENGTH}))")
+    spans = found.select("doc_id", F.when(F.col("runs").isNull(), whole).otherwise(windows).alias("spans"))
     return spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
