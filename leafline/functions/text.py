@@ -23,7 +23,7 @@ def title_case(c: Column) -> Column:
         runs,
         lambda w: F.when(
             w.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))),
+            F.initcap(w),  # unlike upper(), it keeps a letter such as ß one letter
         ).otherwise(w),
     )
     return F.when(c.isNotNull(), F.array_join(cased, ""))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted reading-time text: date, 'T' or one space, time, an optional
 # fraction of one to six digits and an optional zone ('Z' or +hh:mm / -hh:mm).
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_iso_utc(c: Column) -> Column:

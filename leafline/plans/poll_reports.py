@@ -79,7 +79,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, quarantine_path:
     path = quarantine_path or scratch_dir(spark, "quarantine")
     records = distinct_polls(spark, data_dir)
     P.quarantine_reasons(records, with_record=True).write.mode("overwrite").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("poll_id", "endpoint_id", "reason")
+    return spark.read.schema("poll_id bigint, endpoint_id bigint, reason string").parquet(path)
 
 
 def reading_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ def daily_summary_archive(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     """
     path = archive_path or scratch_dir(spark, "summary_archive")
     summary = S.daily_summary(_readings(spark, data_dir), as_of)
-    S.write_summary_archive(summary, path)
     run_date = dt.datetime.fromisoformat(as_of).date()
+    S.write_summary_day(summary, path, run_date)
     return S.read_summary_archive(spark, path, run_date, run_date)
 
 

@@ -18,6 +18,7 @@ Usage::
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -34,12 +35,15 @@ def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
             status = getattr(resp, "status", None) or 200
             return status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+        try:
+            return err.code, err.read().decode("utf-8", errors="replace")
+        except (OSError, http.client.HTTPException):
+            return err.code, None
     except urllib.error.URLError as err:
         if isinstance(err.reason, FileNotFoundError):
             return 404, None
         return None, None
-    except (TimeoutError, OSError):
+    except (OSError, http.client.HTTPException):
         return None, None
 
 

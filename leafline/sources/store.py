@@ -163,8 +163,9 @@ class ParquetStore:
         out = rows.select(*schema.fieldNames()).withColumn("load_run", F.lit(run_id))
         writer = out.write.mode("append")
         if name == "reading":
+            # Rebalancing keeps a day's rows together, and splits a day that is too large for one task.
             out = out.withColumn("reading_date", F.to_date("reading_time_taken"))
-            writer = out.repartition("reading_date").write.mode("append").partitionBy("load_run", "reading_date")
+            writer = out.hint("rebalance", "reading_date").write.mode("append").partitionBy("load_run", "reading_date")
         else:
             writer = writer.partitionBy("load_run")
         writer.parquet(f"{self.root}/{name}")
