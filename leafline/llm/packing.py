@@ -63,7 +63,9 @@ class WordEncoder:
         self._ids, self._used = np.zeros(1 << 20, np.uint32), 0
 
     def _learn(self, texts: list[str], hashes: np.ndarray) -> None:
-        for key, found in zip(hashes, self._tokenizer.encode_batch(texts, add_special_tokens=False)):
+        # A few at a time: an encoding holds far more than its ids.
+        encoded = (e for i in range(0, len(texts), 2048) for e in self._tokenizer.encode_batch(texts[i : i + 2048], add_special_tokens=False))
+        for key, found in zip(hashes, encoded):
             ids = found.ids
             while self._used + len(ids) > len(self._ids):
                 self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
