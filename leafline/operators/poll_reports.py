@@ -82,6 +82,21 @@ def species_daily_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def botanist_workload(rows: DataFrame) -> DataFrame:
+    """Per botanist email and UTC day of reading: plants, readings, errors and alerts on duty."""
+    t = F.col("reading_time_taken")
+    return (
+        rows.where(F.col("botanist_email").isNotNull() & t.isNotNull())
+        .groupBy("botanist_email", F.to_date(t).alias("day"))
+        .agg(
+            F.count_distinct("plant_id").alias("plants"),
+            F.count(F.lit(1)).alias("readings"),
+            _count_true("reading_error", "errors"),
+            _count_true("reading_alert", "alerts"),
+        )
+    )
+
+
 def _latest_order() -> Column:
     """Ordering for "latest row": time, then poll, then endpoint; rows without a time never win."""
     t = F.col("reading_time_taken")

@@ -34,6 +34,11 @@ def species_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.species_daily_summary(transform_rows(spark, data_dir))
 
 
+def botanist_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per botanist and UTC day: plants, readings, errors and alerts on duty, to balance rosters."""
+    return P.botanist_workload(transform_rows(spark, data_dir))
+
+
 def plant_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One health row per plant from the raw polls."""
     return P.plant_health_scorecard(transform_rows(spark, data_dir))
@@ -124,6 +129,13 @@ SELECT species_name, CAST(reading_time_taken AS DATE) AS day, count(DISTINCT pla
 FROM {_ROWS} WHERE species_name IS NOT NULL AND reading_time_taken IS NOT NULL GROUP BY 1, 2
 """
 
+BOTANIST_WORKLOAD_SQL = f"""
+SELECT botanist_email, CAST(reading_time_taken AS DATE) AS day, count(DISTINCT plant_id) AS plants, count(*) AS readings,
+  CAST(count(*) FILTER (WHERE reading_error) AS BIGINT) AS errors,
+  CAST(count(*) FILTER (WHERE reading_alert) AS BIGINT) AS alerts
+FROM {_ROWS} WHERE botanist_email IS NOT NULL AND reading_time_taken IS NOT NULL GROUP BY 1, 2
+"""
+
 PLANT_HEALTH_SCORECARD_SQL = f"""
 WITH r AS (SELECT * FROM {_ROWS} WHERE plant_id IS NOT NULL),
 agg AS (

@@ -12,6 +12,7 @@ CASES = [
     ("errors_over_time", R.errors_over_time, R.ERRORS_OVER_TIME_SQL),
     ("resample_readings", R.resample_readings, R.RESAMPLE_READINGS_SQL),
     ("species_daily_summary", R.species_daily_summary, R.SPECIES_DAILY_SUMMARY_SQL),
+    ("botanist_workload", R.botanist_workload, R.BOTANIST_WORKLOAD_SQL),
     ("plant_health_scorecard", R.plant_health_scorecard, R.PLANT_HEALTH_SCORECARD_SQL),
     ("days_since_watered", R.days_since_watered, R.DAYS_SINCE_WATERED_SQL),
     ("watering_events", R.watering_events, R.WATERING_EVENTS_SQL),
