@@ -39,6 +39,7 @@ def load_polls(
     specs: dict[str, TableSpec] = SINGLE_KEY_SPECS,
     tables: Sequence[str] = LOAD_ORDER,
     commit: bool = True,
+    once: str | None = None,
 ) -> dict[str, DataFrame]:
     """Append the new rows of ``clean`` to ``tables`` (a prefix of the load order) and commit.
 
@@ -46,12 +47,17 @@ def load_polls(
     store. Polls already committed are skipped, so a restarted load picks
     up where the last commit ended. With ``commit=False`` the rows are
     staged but stay invisible, as after a failure before the commit.
+
+    ``once`` names a load of records that came after their polls were
+    committed. They are loaded all the same, unless a load of that name is
+    committed already; then nothing is done and no tables are returned.
     """
     checkpoint_root(spark)
-    pending = (
-        clean.join(store.loaded_polls(), "poll_id", "left_anti")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    if once is None:
+        clean = clean.join(store.loaded_polls(), "poll_id", "left_anti")
+    elif store.has_load(once):
+        return {}
+    pending = clean.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         runs = store.committed_runs()
         current = store.tables(runs)
@@ -79,7 +85,7 @@ def load_polls(
             if spec.id_column:
                 new_tops[name] = top + added[name].count()
         if commit:
-            store.commit(run_id, pending.select("poll_id").distinct(), new_tops)
+            store.commit(run_id, pending.select("poll_id").distinct(), new_tops, once)
     finally:
         pending.unpersist()
     return added
@@ -225,29 +231,27 @@ def ingest_batch(spark: SparkSession, data_dir: str, poll_ids: Sequence[int] | N
 
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return transform_rows(spark, data_dir)
+def _clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The record key and ``columns`` of every clean row."""
+    return transform_rows(spark, data_dir, columns=("poll_id", "endpoint_id", *columns))
 
 
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the clean rows sharing a reading time, the first by poll and endpoint; null times all kept."""
-    rows = _clean(spark, data_dir).select("poll_id", "endpoint_id", "reading_time_taken")
+    rows = _clean(spark, data_dir, "reading_time_taken")
     return N.first_per_key(rows, ("reading_time_taken",)).select("poll_id", "endpoint_id", "reading_time_taken")
 
 
 def unseen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows whose reading time is not stored yet (null times always count)."""
-    rows = _clean(spark, data_dir).select("poll_id", "endpoint_id", "reading_time_taken")
+    rows = _clean(spark, data_dir, "reading_time_taken")
     store = {"reading": read_table(spark, data_dir, "reading")}
     return N.unseen(rows, SINGLE_KEY_SPECS["reading"], store)
 
 
 def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ids of each clean row's species, origin, city and botanist, by natural key."""
-    rows = _clean(spark, data_dir).select(
-        "poll_id", "endpoint_id", "species_name", "origin_longitude", "city_name", "botanist_email"
-    )
+    rows = _clean(spark, data_dir, "species_name", "origin_longitude", "city_name", "botanist_email")
     store = {name: read_table(spark, data_dir, name) for name in ("species", "origin", "city", "botanist")}
     for table, id_col, key in (("species", "species_id", "species_name"),
                                ("origin", "origin_id", "origin_longitude"),
@@ -260,7 +264,7 @@ def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense id per clean row in (poll, endpoint) order, continuing after the largest stored reading id."""
-    rows = _clean(spark, data_dir).select("poll_id", "endpoint_id")
+    rows = _clean(spark, data_dir)
     top = N.max_id(read_table(spark, data_dir, "reading"), "reading_id")
     return with_dense_position(rows, [F.col("poll_id"), F.col("endpoint_id")], name="row_id", offset=top)
 

@@ -26,6 +26,7 @@ from leafline.schemas import STORE_SCHEMAS
 from leafline.sources.tables import table_path
 
 _COMMITS = "_commits"
+_COMMIT_ROW = "load_run string, poll_id bigint, committed_at timestamp, load_name string"
 _IDS = "_ids"
 _SEED_IDS = "_seed_ids"
 
@@ -57,11 +58,13 @@ class ParquetStore:
             raise
 
     def commits(self) -> DataFrame:
-        """One row per loaded poll: ``load_run``, ``poll_id``, ``committed_at``."""
-        df = self._read_or_none(lambda: self.spark.read.parquet(f"{self.root}/{_COMMITS}"))
-        if df is None:
-            return self.spark.createDataFrame([], "load_run string, poll_id bigint, committed_at timestamp")
-        return df
+        """One row per loaded poll: ``load_run``, ``poll_id``, ``committed_at``, ``load_name`` (null for most)."""
+        df = self._read_or_none(lambda: self.spark.read.schema(_COMMIT_ROW).parquet(f"{self.root}/{_COMMITS}"))
+        return self.spark.createDataFrame([], _COMMIT_ROW) if df is None else df
+
+    def has_load(self, name: str) -> bool:
+        """Whether a load of this name is committed."""
+        return not self.commits().where(F.col("load_name") == name).isEmpty()
 
     def committed_runs(self) -> list[str]:
         """Ids of committed load runs (one small row per run)."""
@@ -175,7 +178,8 @@ class ParquetStore:
         )
         return staged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def commit(self, run_id: str, polls: DataFrame, max_ids: dict[str, int] | None = None) -> None:
+    def commit(self, run_id: str, polls: DataFrame, max_ids: dict[str, int] | None = None,
+               load_name: str | None = None) -> None:
         """Make a staged run visible by recording its polls (and the largest ids it assigned)."""
         if max_ids:
             ids = self.spark.createDataFrame(
@@ -185,7 +189,7 @@ class ParquetStore:
             ids.coalesce(1).write.mode("append").parquet(f"{self.root}/{_IDS}")
         (
             polls.select(F.lit(run_id).alias("load_run"), F.col("poll_id").cast("long"),
-                         F.current_timestamp().alias("committed_at"))
+                         F.current_timestamp().alias("committed_at"), F.lit(load_name).cast("string").alias("load_name"))
             .coalesce(1)
             .write.mode("append")
             .parquet(f"{self.root}/{_COMMITS}")
