@@ -46,15 +46,22 @@ def flag_alerts(
     by: str = "poll_id",
     k: float = 1.0,
     include_errors: bool = True,
+    population: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``reading_alert`` to clean readings.
 
+    The statistics are taken over ``population``, by default the readings
+    themselves. Passing the same rows with only the columns that the
+    statistics need saves reading wide rows twice.
+
     The statistics are a small aggregate (one row per batch) joined back on
     the batch key; the planner broadcasts it when its estimated size allows,
     otherwise it is a shuffled join on ``by``. Comparisons are strict and a
     null measure or deviation never fires, so the flag is never null.
     """
-    population = readings if include_errors else readings.where(~F.col("reading_error"))
+    population = readings if population is None else population
+    if not include_errors:
+        population = population.where(~F.col("reading_error"))
     stats = batch_stats(population, by=by).select(
         by, "temperature_mean", "temperature_sd", "moisture_mean", "moisture_sd"
     )

@@ -25,7 +25,8 @@ def distinct_records(records: DataFrame) -> DataFrame:
     shuffle and no hot poll or endpoint lands in one sort. (Keeping one row
     per key with ``dropDuplicates`` instead aggregates the nested columns
     with ``first`` in an object hash aggregate, which falls back to sorting
-    and measured about a fifth slower.)
+    and measured about a fifth slower.) Every column of ``records`` is read
+    and shuffled, so select the key and the columns in use first.
     """
     return records.distinct()
 

@@ -12,61 +12,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.operators import poll_reports as P
-from leafline.plans.transform import TRANSFORM_POLL_SQL, DISTINCT_POLLS_SQL, distinct_polls, sql_iso, transform_rows
+from leafline.operators.cleaning import RECORD_KEY
+from leafline.plans.transform import (
+    DISTINCT_POLLS_SQL, MEASURES, TRANSFORM_POLL_SQL, distinct_polls, sql_iso, transform_rows,
+)
 from leafline.session import scratch_dir, use_utc
 from leafline.sources.tables import read_sensor_polls
 
 DEFAULT_WATERING_AS_OF = "2026-03-30 00:00:00"
 
 
+def _rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The record key and ``columns`` of every clean row."""
+    return transform_rows(spark, data_dir, columns=(*RECORD_KEY, *columns))
+
+
 def errors_over_time(spark: SparkSession, data_dir: str, grain: str = "hour") -> DataFrame:
     """Sensor error counts per UTC bucket of reading time."""
-    return P.errors_over_time(transform_rows(spark, data_dir), grain)
+    return P.errors_over_time(_rows(spark, data_dir, "plant_id", "reading_time_taken", "reading_error"), grain)
 
 
 def resample_readings(spark: SparkSession, data_dir: str, grain: str = "hour") -> DataFrame:
     """Per plant and UTC bucket: mean measures and error and alert counts."""
-    return P.resample_readings(transform_rows(spark, data_dir), grain)
+    rows = _rows(spark, data_dir, "plant_id", "reading_time_taken", *MEASURES, "reading_error", "reading_alert")
+    return P.resample_readings(rows, grain)
 
 
 def species_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per species and UTC day: plants, readings, mean measures, errors and alerts."""
-    return P.species_daily_summary(transform_rows(spark, data_dir))
+    rows = _rows(spark, data_dir, "species_name", "plant_id", "reading_time_taken", *MEASURES, "reading_error", "reading_alert")
+    return P.species_daily_summary(rows)
 
 
 def botanist_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per botanist and UTC day: plants, readings, errors and alerts on duty, to balance rosters."""
-    return P.botanist_workload(transform_rows(spark, data_dir))
+    rows = _rows(spark, data_dir, "botanist_email", "plant_id", "reading_time_taken", "reading_error", "reading_alert")
+    return P.botanist_workload(rows)
 
 
 def plant_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One health row per plant from the raw polls."""
-    return P.plant_health_scorecard(transform_rows(spark, data_dir))
+    rows = _rows(spark, data_dir, "plant_id", "reading_time_taken", "reading_last_watered", *MEASURES, "reading_error", "reading_alert")
+    return P.plant_health_scorecard(rows)
 
 
 def days_since_watered(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_WATERING_AS_OF) -> DataFrame:
     """Per plant, days since its last watering as of ``as_of``."""
-    return P.days_since_watered(transform_rows(spark, data_dir), as_of)
+    return P.days_since_watered(_rows(spark, data_dir, "plant_id", "reading_time_taken", "reading_last_watered"), as_of)
 
 
 def watering_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watering events per plant, from changes in the reported last-watered time."""
-    return P.watering_events(transform_rows(spark, data_dir))
+    return P.watering_events(_rows(spark, data_dir, "plant_id", "reading_last_watered"))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive alert readings per plant."""
-    return P.alert_episodes(transform_rows(spark, data_dir))
+    return P.alert_episodes(_rows(spark, data_dir, "plant_id", "reading_time_taken", "reading_alert"))
 
 
 def error_streak_alerts(spark: SparkSession, data_dir: str, n: int = 3, within_seconds: int = 600) -> DataFrame:
     """One alert per run of repeated sensor errors with ``n`` errors inside ``within``."""
-    return P.error_streak_alerts(transform_rows(spark, data_dir), n, within_seconds)
+    rows = _rows(spark, data_dir, "plant_id", "reading_time_taken", "reading_error")
+    return P.error_streak_alerts(rows, n, within_seconds)
 
 
 def stale_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stuck sensors: runs of polls serving the same reading again."""
-    return P.stale_sensors(distinct_polls(spark, data_dir))
+    return P.stale_sensors(distinct_polls(spark, data_dir, "plant_id", "recording_taken"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +102,17 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, quarantine_path:
 
 def reading_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading times shared by different plants."""
-    return P.reading_key_collisions(transform_rows(spark, data_dir))
+    return P.reading_key_collisions(_rows(spark, data_dir, "plant_id", "reading_time_taken"))
 
 
 def approx_reading_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate per-plant percentiles of both measures."""
-    return P.approx_reading_percentiles(transform_rows(spark, data_dir))
+    return P.approx_reading_percentiles(_rows(spark, data_dir, "plant_id", *MEASURES, "reading_error"))
 
 
 def approx_live_plants_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reporting plants per polling hour."""
-    return P.approx_live_plants_per_hour(distinct_polls(spark, data_dir))
+    return P.approx_live_plants_per_hour(distinct_polls(spark, data_dir, "polled_at", "plant_id"))
 
 
 # --- Equivalent SQL ------------------------------------------------------
@@ -249,7 +262,7 @@ GROUP BY 1 HAVING count(DISTINCT plant_id) >= 2
 
 def sensor_gaps(spark: SparkSession, data_dir: str, limit_seconds: int = 600) -> DataFrame:
     """Per plant, stretches longer than ``limit_seconds`` without a timed reading."""
-    return P.sensor_gaps(transform_rows(spark, data_dir), limit_seconds)
+    return P.sensor_gaps(_rows(spark, data_dir, "plant_id", "reading_time_taken"), limit_seconds)
 
 
 SENSOR_GAPS_SQL = f"""

@@ -1,7 +1,9 @@
 """Transform jobs: raw poll records to clean, error- and alert-flagged rows.
 
-Each job reads ``sensor_polls`` from a data folder. Records landed twice are
-collapsed first, so every job sees one row per ``(poll_id, endpoint_id)``.
+Each job reads ``sensor_polls`` from a data folder and returns one row per
+``(poll_id, endpoint_id)``. Records landed twice are exact copies, so each job
+first takes the columns it needs and then drops the copies: only those columns
+are read and shuffled.
 The ``*_SQL`` constants state the same results in plain SQL over the same
 tables; the test suite runs them in DuckDB and compares.
 """
@@ -10,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.operators.alerts import batch_stats as batch_stats_op
 from leafline.operators.alerts import flag_alerts as flag_alerts_op
-from leafline.operators.cleaning import clean_flat, distinct_records, flatten_records
+from leafline.operators.cleaning import RECORD_KEY, clean_flat, distinct_records, flatten_records
 from leafline.functions.text import clean_email, clean_phone, title_case
 from leafline.functions.times import parse_iso_utc
 from leafline.schemas import CLEAN_ROW
@@ -24,13 +26,23 @@ from leafline.sources.clean_csv import read_clean_csv, write_clean_csv
 from leafline.sources.tables import read_sensor_polls
 
 
-def distinct_polls(spark: SparkSession, data_dir: str, poll_ids: Sequence[int] | None = None) -> DataFrame:
-    """Landed records of the chosen polls (all by default), one per record."""
+#: The measures that alert statistics are taken over.
+MEASURES = ("reading_temperature", "reading_soil_moisture")
+
+
+def landed_polls(spark: SparkSession, data_dir: str, poll_ids: Sequence[int] | None = None) -> DataFrame:
+    """Landed records of the chosen polls (all by default), copies included."""
     use_utc(spark)
     polls = read_sensor_polls(spark, data_dir)
     if poll_ids is not None:
         polls = polls.where(F.col("poll_id").isin(list(poll_ids)))
-    return distinct_records(polls)
+    return polls
+
+
+def distinct_polls(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+    """The record key and ``columns`` of all landed records, one row per record; every column if none is named."""
+    polls = landed_polls(spark, data_dir)
+    return distinct_records(polls.select(*RECORD_KEY, *columns) if columns else polls)
 
 
 def clean_rows(records: DataFrame) -> DataFrame:
@@ -45,9 +57,9 @@ def flatten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_case_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Species, accepted scientific and city names, title-cased."""
-    return distinct_polls(spark, data_dir).select(
-        "poll_id",
-        "endpoint_id",
+    return distinct_polls(
+        spark,
+        data_dir,
         title_case(F.col("name")).alias("species_name"),
         title_case(F.get(F.col("scientific_name"), 0)).alias("species_scientific_name"),
         title_case(F.col("origin_location.city")).alias("city_name"),
@@ -56,9 +68,9 @@ def title_case_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Botanist phone numbers as digits with an optional `` x`` extension."""
-    return distinct_polls(spark, data_dir).select(
-        "poll_id",
-        "endpoint_id",
+    return distinct_polls(
+        spark,
+        data_dir,
         F.col("botanist.phone").alias("raw_phone"),
         clean_phone(F.col("botanist.phone")).alias("botanist_phone"),
     )
@@ -66,9 +78,9 @@ def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Botanist emails with doubled dots repaired."""
-    return distinct_polls(spark, data_dir).select(
-        "poll_id",
-        "endpoint_id",
+    return distinct_polls(
+        spark,
+        data_dir,
         F.col("botanist.email").alias("raw_email"),
         clean_email(F.col("botanist.email")).alias("botanist_email"),
     )
@@ -76,9 +88,9 @@ def clean_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recording and watering times parsed from ISO-8601 text to UTC."""
-    return distinct_polls(spark, data_dir).select(
-        "poll_id",
-        "endpoint_id",
+    return distinct_polls(
+        spark,
+        data_dir,
         parse_iso_utc(F.col("recording_taken")).alias("reading_time_taken"),
         parse_iso_utc(F.col("last_watered")).alias("reading_last_watered"),
     )
@@ -86,9 +98,7 @@ def parse_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error payload reduced to a flag: any non-null value is an error."""
-    return distinct_polls(spark, data_dir).select(
-        "poll_id", "endpoint_id", F.col("error").isNotNull().alias("reading_error")
-    )
+    return distinct_polls(spark, data_dir, F.col("error").isNotNull().alias("reading_error"))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,19 +108,28 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll: mean and sample deviation of temperature and moisture, errors included."""
-    flat = flatten_records(distinct_polls(spark, data_dir))
-    return batch_stats_op(flat)
+    return batch_stats_op(distinct_records(flatten_records(landed_polls(spark, data_dir)).select(*RECORD_KEY, *MEASURES)))
 
 
 def flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: the error flag and the batch outlier alert."""
-    rows = clean_rows(distinct_polls(spark, data_dir))
-    return rows.select("poll_id", "endpoint_id", "reading_error", "reading_alert")
+    return transform_rows(spark, data_dir, columns=[*RECORD_KEY, "reading_error", "reading_alert"])
+
 
+def transform_rows(spark: SparkSession, data_dir: str, poll_ids: Sequence[int] | None = None,
+                   columns: Sequence[str] = tuple(CLEAN_ROW.fieldNames())) -> DataFrame:
+    """``columns`` of the clean, flagged rows of the chosen polls, as a lazy plan (nothing written).
 
-def transform_rows(spark: SparkSession, data_dir: str, poll_ids: Sequence[int] | None = None) -> DataFrame:
-    """The clean, flagged rows of the chosen polls, as a lazy plan (nothing written)."""
-    return clean_rows(distinct_polls(spark, data_dir, poll_ids)).select(*CLEAN_ROW.fieldNames())
+    Alert statistics come from a second read of the record key and the two
+    measures alone, and only if ``reading_alert`` is asked for.
+    """
+    clean = clean_flat(flatten_records(landed_polls(spark, data_dir, poll_ids)))
+    needed = dict.fromkeys([*RECORD_KEY, *columns])
+    if "reading_alert" not in needed:
+        return distinct_records(clean.select(*needed)).select(*columns)
+    needed = dict.fromkeys([c for c in needed if c != "reading_alert"] + [*MEASURES, "reading_error"])
+    population = distinct_records(clean.select(*RECORD_KEY, *MEASURES))
+    return flag_alerts_op(distinct_records(clean.select(*needed)), population=population).select(*columns)
 
 
 def write_clean_table(rows: DataFrame, path: str) -> None:

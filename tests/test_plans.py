@@ -20,6 +20,22 @@ def test_summary_reads_only_needed_columns(spark, small_dir):
     assert "reading_temperature" in schema
 
 
+def _read_schemas(df) -> list[str]:
+    return [line[line.index("ReadSchema: "):] for line in _plan(df).splitlines() if "ReadSchema: " in line]
+
+
+def test_error_flags_read_three_columns(spark, small_dir):
+    assert _read_schemas(transform.flag_errors(spark, small_dir)) == [
+        "ReadSchema: struct<poll_id:bigint,endpoint_id:bigint,error:string>"]
+
+
+def test_alert_statistics_need_no_second_wide_read(spark, small_dir):
+    schemas = _read_schemas(poll_reports.resample_readings(spark, small_dir))
+    assert len(schemas) == 2
+    assert not any("images" in s or "botanist" in s or "last_watered" in s for s in schemas)
+    assert "ReadSchema: struct<poll_id:bigint,endpoint_id:bigint,soil_moisture:double,temperature:double>" in schemas
+
+
 def test_no_python_on_fact_rows(spark, small_dir):
     for df in (transform.transform_rows(spark, small_dir), dashboard.wide_readings(spark, small_dir),
                poll_reports.errors_over_time(spark, small_dir)):
