@@ -102,7 +102,8 @@ def learn_languages(documents: DataFrame, per_language: int = PER_LANGUAGE, most
     # A hash below the language's share keeps about per_language documents of each, without ranking them.
     place = (F.expr("pmod(xxhash64(doc_id), 1000003)") / 1000003).alias("place")
     picked = known.select("doc_id", "lang", place).join(counts, "lang").where("place < share")
-    picked = picked.orderBy("place", "doc_id").limit(most).select("doc_id", F.col("lang").alias("known_lang"))
+    # Relative to the share, so that the limit takes from the common languages and never first from the rare ones.
+    picked = picked.orderBy(F.col("place") / F.col("share"), "doc_id").limit(most).select("doc_id", F.col("lang").alias("known_lang"))
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
