@@ -11,7 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.llm import decontamination, language, line_dedup, near_duplicates, packing, privacy, quality, suffix_dedup, url_filter, vector_search
+from leafline.llm import (
+    collocations,
+    decontamination,
+    fingerprints,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    prefix_trie,
+    privacy,
+    quality,
+    suffix_dedup,
+    url_filter,
+    vector_search,
+)
+from leafline.llm.storage import stored
 from leafline.session import use_utc
 
 #: A document is judged good from this score on.
@@ -111,3 +126,27 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and its group of documents whose fingerprints differ in two bits or fewer."""
+    groups = fingerprints.fingerprint_groups(_table(spark, data_dir, "documents"), words=3, most=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    found = collocations.find_collocations(_table(spark, data_dir, "documents"), longest=5, least=100)
+    return collocations.top_collocations(found, top=2000).select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The prefix tree of conversations, with a digest of those that end at each node.
+
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``conversations`` may add ids without turns.
+    """
+    use_utc(turns.sparkSession)
+    sequences = stored(prefix_trie.turn_sequences(turns, conversations), "turn-sequences")
+    nodes = prefix_trie.prefix_nodes(sequences)
+    ended = nodes.join(prefix_trie.end_digests(sequences), "end_id")
+    return ended.unionByName(nodes.where("end_id is null").withColumn("ends_sha256", F.sha2(F.lit("").cast("binary"), 256))).drop("end_id")
