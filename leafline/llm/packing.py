@@ -62,6 +62,12 @@ class WordEncoder:
         self._others: dict[int, tuple[int, int]] = {}
         self._ids, self._used = np.zeros(1 << 20, np.uint32), 0
 
+    def trim(self) -> None:
+        """Give up what grew during a task: rare words and their ids. The worker process may serve other jobs next."""
+        if self._others:
+            self._clear()
+        pa.default_memory_pool().release_unused()
+
     def _learn(self, texts: list[str], hashes: np.ndarray) -> None:
         # A few at a time: an encoding holds far more than its ids.
         encoded = (e for i in range(0, len(texts), 2048) for e in self._tokenizer.encode_batch(texts[i : i + 2048], add_special_tokens=False))
@@ -185,6 +191,7 @@ def _pack(path: str, end_id: int, length: int):
                 yield from windows.batches()
         windows.finish()
         yield from windows.batches()
+        encoder.trim()
 
     return pack
 

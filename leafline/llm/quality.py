@@ -28,7 +28,7 @@ from leafline.llm.text import LOWER, WHITE_SPACE, find_words, range_hashes, text
 MAX_LABELLED = 2000
 DIMENSIONS = 48
 NEIGHBOURS = 25
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 256
 
 #: Character kinds: 0 letter, 1 capital, 2 digit, 3 space, 4 line end, then one for each common mark, 15 any other mark.
 _KINDS = np.full(256, 15, np.uint8)
