@@ -1,11 +1,11 @@
 """Removal of lines that repeat an earlier line, word for word or up to one changed word.
 
-Lines are compared by their words, lower-cased. Lines of fewer than
-``MIN_WORDS`` words (headings, list marks) always stay. A line of that length
-or more goes when the same words stand in an earlier line; a line of
-``MIN_WORDS_NEAR`` words or more also goes when an earlier line differs from it
-by one word inserted, deleted or replaced. Earlier means a smaller document id,
-or a smaller line number in the same document.
+Lines are compared by their words, lower-cased; in scripts that put no spaces
+between words, each character counts as one. A line goes when the same words
+stand in an earlier line, however few they are; blank lines always stay. A line
+also goes when an earlier line differs from it by one word inserted, deleted or
+replaced and the longer of the two has ``MIN_WORDS_NEAR`` words or more. Earlier
+means a smaller document id, or a smaller line number in the same document.
 
 Near copies are found by a deletion-neighbourhood join: a line emits the hash
 of itself with each single word left out, equal hashes meet, and the edit
@@ -30,16 +30,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from leafline.llm.text import LOWER, WHITE_SPACE, Sequence, as_long, find_words, mix, range_hashes, text_slices
+from leafline.llm.joins import members, with_mark
 from leafline.llm.storage import stored
+from leafline.llm.text import LOWER, WHITE_SPACE, Sequence, as_long, byte_table, find_words, mix, range_hashes, text_slices
 
-MIN_WORDS = 5
 MIN_WORDS_NEAR = 10
+#: First bytes of characters in scripts without spaces: Thai and Lao, Khmer and Burmese, Chinese, Japanese and Korean.
+UNSPACED = byte_table((0xE0, 0xE1), (0xE3, 0xED))
 
-_LINES = "doc_id long, line int, words int, hash long, halves array<long>"
+_LINES = "doc_id long, line int, hash long, halves array<long>"
 _VARIANTS = "hash long, doc_id long, line int, words array<long>, replaced array<long>, dropped array<long>"
 
 
+def _units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words with every character of an unspaced script cut off as a word of its own."""
+    single = np.flatnonzero(UNSPACED[data])
+    if not len(single):
+        return starts, ends
+    cuts = np.concatenate([starts, ends, single, single + 3])
+    cuts = np.unique(cuts)
+    # Between two cuts lies a part of a word, or a gap between words.
+    word = np.searchsorted(starts, cuts[:-1], side="right") - 1
+    inside = cuts[:-1] < ends[word]
+    return cuts[:-1][inside], cuts[1:][inside]
+
+
 def _line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word values of a slice, then for each line: its row, its number in the row, and where its words begin and end."""
     breaks = np.flatnonzero(data == 10)
@@ -51,6 +66,7 @@ def _line_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     numbers = np.arange(len(rows)) - np.searchsorted(rows, texts)[rows]
     data = LOWER[data]
     starts, ends, _ = find_words(data, offsets, WHITE_SPACE)
+    starts, ends = _units(data, starts, ends)
     from_word = np.searchsorted(starts, begins)
     to_word = np.append(from_word[1:], len(starts))
     return range_hashes(data, starts, ends), rows, numbers, from_word, to_word
@@ -65,8 +81,8 @@ def _find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for row, _, data, offsets in text_slices(batch["text"]):
             values, rows, numbers, start, end = _line_words(data, offsets)
-            long = end - start >= MIN_WORDS
-            rows, numbers, start, end = rows[long], numbers[long], start[long], end[long]
+            filled = end > start
+            rows, numbers, start, end = rows[filled], numbers[filled], start[filled], end[filled]
             words, size = Sequence(values), end - start
             halves = []
             for taken in (size, size - 1):
@@ -76,9 +92,8 @@ def _find_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             near = size >= MIN_WORDS_NEAR - 1
             keys = np.stack(halves, axis=1)[near].ravel()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[row + rows]), pa.array(numbers.astype(np.int32)), pa.array(size.astype(np.int32)),
-                 as_long(words.stretch(start, end)), _ragged(keys, near * 4)],
-                ["doc_id", "line", "words", "hash", "halves"],
+                [pa.array(ids[row + rows]), pa.array(numbers.astype(np.int32)), as_long(words.stretch(start, end)), _ragged(keys, near * 4)],
+                ["doc_id", "line", "hash", "halves"],
             )
 
 
@@ -97,9 +112,12 @@ def _find_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             place = np.arange(len(line)) - np.repeat(np.cumsum(size) - size, size)
             at = start[line] + place
             dropped = words.without(start[line], end[line], at)
+            # A shorter line can only be what is left of a long enough one.
+            varied = size >= MIN_WORDS_NEAR
+            of_varied, sizes = varied[line], size * varied
             yield pa.RecordBatch.from_arrays(
                 [as_long(words.stretch(start, end)), pa.array(ids[row + rows]), pa.array(numbers.astype(np.int32)),
-                 _ragged(values[at], size), _ragged(mix(dropped + place.astype(np.uint64) + np.uint64(1)), size), _ragged(dropped, size)],
+                 _ragged(values[at], size), _ragged(mix(dropped + place.astype(np.uint64) + np.uint64(1))[of_varied], sizes), _ragged(dropped[of_varied], sizes)],
                 ["hash", "doc_id", "line", "words", "replaced", "dropped"],
             )
 
@@ -125,7 +143,8 @@ def _near_lines(documents: DataFrame, lines: DataFrame, first: DataFrame) -> Dat
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("half")
     candidates = halves.join(shared, "half").select("hash").distinct()
     places = first.join(candidates, "hash").groupBy("first.doc_id").agg(F.collect_set("first.line").alias("lines"))
-    variants = stored(documents.join(places, "doc_id").select("doc_id", "text", "lines").mapInArrow(_find_variants, _VARIANTS), "line-variants")
+    places = stored(places, "line-places")
+    variants = stored(members(documents, places).select("doc_id", "text", "lines").mapInArrow(_find_variants, _VARIANTS), "line-variants")
 
     own = F.struct("doc_id", "line", "hash").alias("own")
     replaced = variants.select(own, F.explode("replaced").alias("key"))
@@ -184,10 +203,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     document given twice. Other columns pass through; one named
     ``lines_removed`` is replaced.
     """
-    gone = repeated_lines(documents).withColumnRenamed("lines", "_gone_lines")
-    return (
-        documents.join(gone, "doc_id", "left")
-        .withColumn("text", _without_lines("text", "_gone_lines"))
-        .withColumn("lines_removed", F.coalesce(F.size("_gone_lines"), F.lit(0)))
-        .drop("_gone_lines")
-    )
+    gone = stored(repeated_lines(documents).withColumnRenamed("lines", "_gone_lines"), "repeated-lines")
+    removed = F.coalesce(F.size("_gone_lines"), F.lit(0))
+    rows = with_mark(documents.drop("lines_removed"), gone)
+    unchanged = rows.where("not marked").drop("marked").withColumn("lines_removed", F.lit(0))
+    cleaned = rows.where("marked").drop("marked").join(gone, "doc_id", "left").withColumn("text", _without_lines("text", "_gone_lines"))
+    return unchanged.unionByName(cleaned.withColumn("lines_removed", removed).drop("_gone_lines"))
