@@ -26,6 +26,10 @@ from leafline.llm.storage import stored
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 1024
 LEAF_ROWS = 128
+#: Queries and points of a leaf are compared in blocks of at most this many pairs, or one query.
+LEAF_PAIRS = 1 << 17
+#: Covers rounding near distance zero, where a square root is least exact.
+MARGIN = 1e-6
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -34,10 +38,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row-wise cosines in double precision, the same for equal rows wherever they stand."""
+    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+
+
 class VantagePointTree:
     """Distinct points, split again and again by their distance from a vantage point into a ball and the rest."""
 
-    def __init__(self, points: np.ndarray):
+    def __init__(self, points: np.ndarray, ids: np.ndarray):
+        self.originals, self.ids = points, ids
         self.points = _unit(points)
         self.root = self._grow(np.arange(len(points)), np.random.default_rng(len(points)))
 
@@ -56,27 +66,49 @@ class VantagePointTree:
         return np.sqrt(np.maximum(2 - 2 * (queries @ self.points[members].T), 0))
 
     def search(self, queries: np.ndarray, k: int, relax: float = 1.0) -> np.ndarray:
-        """For each query the places of its ``k`` nearest points, -1 where there are fewer."""
-        queries = _unit(queries)
-        best = np.full((len(queries), k), np.inf)
+        """For each query the places of its ``k`` nearest points, -1 where there are fewer.
+
+        Distances only tell which points to look at. Cosines of the vectors as they were given decide, and then the smaller id.
+        """
+        originals, queries = queries, _unit(queries)
+        worst = np.full(len(queries), np.inf)
+        scores = np.full((len(queries), k), -np.inf)
         places = np.full((len(queries), k), -1)
 
+        def look(asked: np.ndarray, node: np.ndarray) -> None:
+            far = self._distances(queries[asked], node)
+            bound = worst[asked]
+            if len(node) >= k:
+                bound = np.minimum(bound, np.partition(far, k - 1, axis=1)[:, k - 1])
+            query, new = np.nonzero(far <= bound[:, None] + MARGIN)
+            new = node[new]
+            held, at = np.nonzero(places[asked] >= 0)
+            known = places[asked][held, at]
+            query, place = np.concatenate([held, query]), np.concatenate([known, new])
+            score = np.concatenate([scores[asked][held, at], cosines(originals[asked[query[len(held) :]]], self.originals[new])])
+            order = np.lexsort((self.ids[place], -score, query))
+            query, place, score = query[order], place[order], score[order]
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            top = rank < k
+            query, place, score, rank = asked[query[top]], place[top], score[top], rank[top]
+            scores[query, rank], places[query, rank] = score, place
+            full = query[rank == k - 1]
+            worst[full] = np.sqrt(np.maximum(2 - 2 * scores[full, k - 1], 0))
+
         def visit(node, asked: np.ndarray) -> None:
             if not len(asked):
                 return
             if isinstance(node, np.ndarray):
-                far = np.concatenate([best[asked], self._distances(queries[asked], node)], axis=1)
-                all_places = np.concatenate([places[asked], np.broadcast_to(node, (len(asked), len(node)))], axis=1)
-                top = np.argpartition(far, k - 1, axis=1)[:, :k]
-                best[asked], places[asked] = np.take_along_axis(far, top, 1), np.take_along_axis(all_places, top, 1)
+                step = max(1, LEAF_PAIRS // len(node))
+                for i in range(0, len(asked), step):
+                    look(asked[i : i + step], node)
                 return
             vantage, radius, ball, rest = node
             gap = self._distances(queries[asked], [vantage])[:, 0] - radius
             inner, outer = asked[gap <= 0], asked[gap > 0]
             visit(ball, inner)
             visit(rest, outer)
-            # The margin covers rounding near distance zero, where a square root is least exact.
-            near = np.abs(gap) <= best[asked].max(axis=1) / relax + 1e-6
+            near = np.abs(gap) <= worst[asked] / relax + MARGIN
             visit(rest, asked[(gap <= 0) & near])
             visit(ball, asked[(gap > 0) & near])
 
@@ -98,7 +130,7 @@ def _plant(k: int):
         points, which = np.unique(vectors, axis=0, return_inverse=True)
         order = np.argsort(which.ravel(), kind="stable")
         own = [part[: k + 1] for part in np.split(ids[order], np.cumsum(np.bincount(which.ravel()))[:-1])]
-        packed = pickle.dumps((VantagePointTree(points), points, own))
+        packed = pickle.dumps((VantagePointTree(points, np.array([part[0] for part in own])), own))
         return pa.table({"dim": rows["dim"][:1], "shard": rows["shard"][:1], "tree": pa.array([packed], pa.binary())})
 
     return plant
@@ -110,22 +142,17 @@ def _bundle(rows: pa.Table) -> pa.Table:
     return pa.table({"dim": rows["dim"][:1], "block": rows["block"][:1], "queries": pa.array([packed], pa.binary())})
 
 
-def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row-wise cosines in double precision, the same for equal rows wherever they stand."""
-    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
-
-
 def _search(k: int, relax: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed_tree, packed_queries in zip(batch["tree"], batch["queries"]):
-                tree, points, owners = pickle.loads(packed_tree.as_py())
+                tree, owners = pickle.loads(packed_tree.as_py())
                 ids, vectors = pickle.loads(packed_queries.as_py())
-                # One more than asked for, as the query itself may be a point; two more against rounding.
-                places = tree.search(vectors, min(k + 3, len(points)), relax)
+                # One more than asked for, as the query itself may be a point.
+                places = tree.search(vectors, min(k + 1, len(tree.ids)), relax)
                 query, at = np.nonzero(places >= 0)
                 place = places[query, at]
-                scores = cosines(vectors[query], points[place])
+                scores = cosines(vectors[query], tree.originals[place])
                 sizes = np.array([len(owners[p]) for p in place])
                 found = np.concatenate([owners[p] for p in place])
                 query, scores = np.repeat(query, sizes), np.repeat(scores, sizes)

@@ -23,6 +23,24 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert near == np.lexsort((np.arange(700), -scores))[:5].tolist()
 
 
+@pytest.mark.parametrize("vectors", [
+    np.eye(40),  # all tied at cosine 0
+    np.outer(2.0 ** np.arange(40), [1, 2]),  # scaled copies, all tied at 1
+    np.concatenate([np.eye(30), -np.eye(30), 3 * np.eye(30)]),  # mirrored and scaled
+], ids=["one-hot", "scaled", "mirrored"])
+def test_ties_go_to_the_smaller_id(spark, vectors):
+    n = len(vectors)
+    ids = np.random.default_rng(2).permutation(n)
+    df = spark.createDataFrame([(int(i), vectors[i].tolist()) for i in ids], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest_vectors(df, df).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for query in range(n):
+        scores = vector_search.cosines(np.broadcast_to(vectors[query], vectors.shape), vectors)
+        scores[query] = -2
+        assert found[query] == np.lexsort((np.arange(n), -scores))[:5].tolist()
+
+
 def test_fewer_candidates_than_asked_for(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.rank, r.vec_id) for r in vector_search.nearest_vectors(df, df).orderBy("query_id").collect()] == [(1, 1, 2), (2, 1, 1)]
