@@ -34,15 +34,16 @@ SEPARATORS = BREAKS | byte_table((0x20, 0x20), (0x09, 0x09))
 SLICE = 4_000_000
 #: Bits of the map of frequent phrases, at most 8 MB.
 MAP_BITS = 1 << 26
+#: The next words of a prefix are dealt over this many packs, so a very common prefix is not merged by one task.
+SPREAD = 8
 
-_STRIPES = "lang string, prefix string, next array<string>, counts array<long>"
 
-
-def _language_hashes(langs: pa.Array) -> np.ndarray:
-    """A hash of each row's language."""
-    codes = langs.dictionary_encode()
-    own = np.array([zlib.crc32(lang.encode()) for lang in codes.dictionary.to_pylist()], np.uint64)
-    return mix(own + np.uint64(1))[codes.indices.to_numpy()]
+def _language_hashes(langs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each row's language, and its number among the languages of these rows."""
+    encoded = langs.dictionary_encode()
+    own = np.array([zlib.crc32(lang.encode()) for lang in encoded.dictionary.to_pylist()], np.uint64)
+    codes = encoded.indices.to_numpy()
+    return mix(own + np.uint64(1))[codes], codes
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -57,12 +58,20 @@ def _in_map(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (frequent[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _count_stripes(size: int, frequent: np.ndarray | None):
-    """Stripes of the phrases of ``size`` words, leaving out those with a part that is not in the map of frequent ones."""
+def _joined(texts: pa.Array, starts: np.ndarray, separator: str) -> pa.Array:
+    """Consecutive texts joined to longer ones, each beginning at one of ``starts``."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(texts)).astype(np.int32)), texts), separator)
+
+
+def _count_stripes(size: int, frequent: np.ndarray | None, packs: int):
+    """Stripes of the phrases of ``size`` words, leaving out those with a part that is not in the map of frequent ones.
+
+    A stripe is a line of text: the prefix, the next words and their counts. Lines with the same ``pack`` number share a row.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            language = _language_hashes(batch["lang"])
+            language, codes = _language_hashes(batch["lang"])
             for row, end, data, offsets in text_slices(batch["text"], SLICE):
                 data = LOWER[data]
                 starts, ends, bounds = find_words(data, offsets, SEPARATORS)
@@ -83,31 +92,41 @@ def _count_stripes(size: int, frequent: np.ndarray | None):
                 if not len(first):
                     continue
                 following = words[first + size - 1]
-                order = np.lexsort((following, prefix))
-                first, prefix, following = first[order], prefix[order], following[order]
-                new_stripe = np.append(True, prefix[1:] != prefix[:-1])
-                entries = np.flatnonzero(new_stripe | np.append(True, following[1:] != following[:-1]))
-                stripes = np.flatnonzero(new_stripe[entries])
+                # The only prefix of single words has all of them, so it is spread wider.
+                stripe = mix(prefix + following % np.uint64(packs if size == 1 else SPREAD))
+                tongue = codes[owner[first]]
+                order = np.lexsort((following, stripe, tongue))
+                first, stripe, following, tongue = first[order], stripe[order], following[order], tongue[order]
+                pack = ((stripe >> np.uint64(32)) * np.uint64(packs) >> np.uint64(32)).astype(np.int32)
+                new = lambda values: np.append(True, values[1:] != values[:-1])
+                new_pack = new(pack) | new(tongue)
+                new_stripe = new_pack | new(stripe)
+                entries = np.flatnonzero(new_stripe | new(following))
+                stripes, ends_of = np.flatnonzero(new_stripe[entries]), np.append(entries, len(first))
                 heads, lasts = first[entries[stripes]], first[entries] + size - 1
-                bounds = pa.array(np.append(stripes, len(entries)).astype(np.int32))
                 before = [_strings(data, starts[heads + i], ends[heads + i]) for i in range(size - 1)]
+                lines = pc.binary_join_element_wise(
+                    pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(heads)),
+                    _joined(_strings(data, starts[lasts], ends[lasts]), stripes, " "),
+                    _joined(pc.cast(pa.array(np.diff(ends_of)), pa.string()), stripes, " "), "\t")
+                packed = np.flatnonzero(new_pack[entries[stripes]])
+                at = entries[stripes[packed]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["lang"].take(pa.array(owner[heads])),
-                     pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(heads)),
-                     pa.ListArray.from_arrays(bounds, _strings(data, starts[lasts], ends[lasts])),
-                     pa.ListArray.from_arrays(bounds, pa.array(np.diff(np.append(entries, len(first)))))],
-                    ["lang", "prefix", "next", "counts"],
-                )
+                    [batch["lang"].take(pa.array(owner[first[at]])), pa.array(pack[at]), _joined(lines, packed, "\n")], ["lang", "pack", "stripes"])
 
     return count
 
 
 def _merged(texts: DataFrame, size: int, frequent: np.ndarray | None = None) -> DataFrame:
     """``lang``, ``prefix``, ``next`` and ``a``, how often the word follows the prefix, from all stripes of phrases of ``size`` words."""
-    stripes = texts.mapInArrow(_count_stripes(size, frequent), _STRIPES)
-    entries = stripes.select("lang", "prefix", F.explode(F.arrays_zip("next", "counts")).alias("entry"))
-    # Entries are added up one by one, so a prefix with very many next words is spread over tasks.
-    return entries.groupBy("lang", "prefix", F.col("entry.next").alias("next")).agg(F.sum("entry.counts").alias("a"))
+    packs = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = texts.mapInArrow(_count_stripes(size, frequent, packs), "lang string, pack int, stripes string").repartition("pack")
+    stripes = packed.select("lang", "pack", F.explode(F.split("stripes", "\n")).alias("stripe")).withColumn("stripe", F.split("stripe", "\t"))
+    counted = F.arrays_zip(F.split(F.col("stripe")[1], " ").alias("next"), F.split(F.col("stripe")[2], " ").alias("count"))
+    entries = stripes.select("lang", "pack", F.col("stripe")[0].alias("prefix"), F.explode(counted).alias("entry"))
+    # A word after a prefix is always in the same pack, so this needs no further shuffle.
+    merged = entries.groupBy("lang", "pack", "prefix", F.col("entry.next").alias("next")).agg(F.sum(F.col("entry.count").cast("long")).alias("a"))
+    return merged.drop("pack")
 
 
 def _map_of(phrases: DataFrame) -> np.ndarray:
@@ -115,7 +134,7 @@ def _map_of(phrases: DataFrame) -> np.ndarray:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            language = _language_hashes(batch["lang"])
+            language, _ = _language_hashes(batch["lang"])
             for row, end, data, offsets in text_slices(batch["phrase"], SLICE):
                 starts, ends, bounds = find_words(data, offsets, byte_table((0x20, 0x20)))
                 hashes = Sequence(range_hashes(data, starts, ends)).stretch(bounds[:-1], bounds[1:]) ^ language[row:end]
