@@ -17,6 +17,7 @@ from leafline.operators import plant_reports as P
 from leafline.operators import summaries as S
 from leafline.operators.alerts import baseline_alerts
 from leafline.session import scratch_dir, use_utc
+from leafline.sources.store import ParquetStore
 from leafline.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-03-02 00:00:00"
@@ -74,6 +75,26 @@ def retain_recent(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     return S.retention_split(_readings(spark, data_dir), as_of, keep)
 
 
+def close_day(store: ParquetStore, archive_path: str, as_of: str, keep: str = "24 hours") -> None:
+    """The daily job of the short-term store: archive the summary of the last 24 hours, then remove what is older.
+
+    A reading is removed only if a summary covers it. A reader of the store sees it before or after the removal.
+    """
+    use_utc(store.spark)
+    S.write_summary_day(S.daily_summary(store.table("reading"), as_of), archive_path, dt.datetime.fromisoformat(as_of).date())
+    store.rewrite(["reading"], lambda rows: S.without_archived(rows, archive_path, as_of, keep), seed=True)
+
+
+def short_term_readings(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What the short-term store holds after its daily job, with the summaries of all earlier days in the archive."""
+    archive = scratch_dir(spark, "summary_archive")
+    run_dates = [HISTORY_START + dt.timedelta(days=i) for i in range((HISTORY_END - HISTORY_START).days)]
+    S.write_summary_archive(S.backfill_daily_summaries(spark, _readings(spark, data_dir), run_dates), archive)
+    store = ParquetStore(spark, scratch_dir(spark, "store"), seed_dir=data_dir)
+    close_day(store, archive, as_of)
+    return store.table("reading")
+
+
 def latest_readings(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each plant's latest reading at or before ``as_of``, with its age."""
     return P.latest_readings(_readings(spark, data_dir), as_of)
@@ -106,6 +127,12 @@ def plant_baseline_alerts(spark: SparkSession, data_dir: str, k: float = 2.0,
 
 # --- Equivalent SQL ------------------------------------------------------
 
+# Every day of the stored history has a summary, but readings before its first day have none.
+SHORT_TERM_READINGS_SQL = """
+SELECT * FROM reading
+WHERE reading_time_taken IS NULL OR reading_time_taken >= TIMESTAMP '2026-03-01 00:00:00' OR reading_time_taken < TIMESTAMP '2026-02-23 00:00:00'
+"""
+
 RECENT_READINGS_SQL = """
 SELECT * FROM reading
 WHERE reading_time_taken >= TIMESTAMPTZ '2026-03-02 00:00:00+00' - INTERVAL 24 HOURS

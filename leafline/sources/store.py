@@ -10,12 +10,21 @@ rows exist, so the nine tables change together: a run that fails part way
 leaves files that no reader sees, and its polls are simply loaded again.
 The commit rows also record which polls are loaded, so a restarted load
 skips them.
+
+Tables can be rewritten, to join the files of many small runs or to remove
+readings that the short-term store no longer keeps. The new files are written
+as a run of their own, and then one row set in ``<root>/_rewrites`` says which
+runs they take the place of. That is a single file, so a reader sees a table
+before or after a rewrite, never in between. Replaced files stay on disk:
+readers that began earlier finish on them, and they keep the reading times that
+must not enter the store again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +36,10 @@ from leafline.sources.tables import table_path
 
 _COMMITS = "_commits"
 _COMMIT_ROW = "load_run string, poll_id bigint, committed_at timestamp, load_name string"
+_REWRITES = "_rewrites"
+_REWRITE_ROW = "rewritten_at timestamp, table_name string, run string, replaced array<string>, of_seed boolean"
+#: Stands for the seed table among the runs that a rewrite replaces.
+_SEED = "seed"
 _IDS = "_ids"
 _SEED_IDS = "_seed_ids"
 
@@ -73,27 +86,49 @@ class ParquetStore:
     def loaded_polls(self) -> DataFrame:
         return self.commits().select("poll_id").distinct()
 
-    def seed(self, name: str) -> DataFrame:
+    def _rewrites(self, name: str) -> list:
+        """The table's rewrites in the order they were made: a few small rows, as each one replaces the runs before it."""
+        df = self._read_or_none(lambda: self.spark.read.schema(_REWRITE_ROW).parquet(f"{self.root}/{_REWRITES}"))
+        return [] if df is None else df.where(F.col("table_name") == name).orderBy("rewritten_at").collect()
+
+    def live_runs(self, name: str, runs: list[str] | None = None) -> tuple[set[str], set[str]]:
+        """The runs that hold the rows of ``name`` now: those of the seed and those of loads.
+
+        With ``runs``, the table as it was when only these runs were committed.
+        """
+        seed, loads = {_SEED}, set(self.committed_runs() if runs is None else runs)
+        for rewrite in self._rewrites(name):
+            live = seed if rewrite.of_seed else loads
+            if live.issuperset(rewrite.replaced):
+                live.difference_update(rewrite.replaced)
+                live.add(rewrite.run)
+        return seed, loads
+
+    def _rows_of(self, name: str, runs: Iterable[str]) -> DataFrame:
+        schema, folder = STORE_SCHEMAS[name], f"{self.root}/{name}"
+        # Only the folders of these runs are listed and read, however many others there are.
+        wanted = f"{folder}/load_run={{{','.join(sorted(runs))}}}"
+        df = None
+        if runs:
+            df = self._read_or_none(lambda: self.spark.read.schema(_folder_schema(name)).option("basePath", folder).parquet(wanted))
+        if df is None:
+            return self.spark.createDataFrame([], schema)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    def _given(self, name: str) -> DataFrame:
         schema = STORE_SCHEMAS[name]
         if self.seed_dir is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(table_path(self.seed_dir, name)).select(*schema.fieldNames())
 
+    def seed(self, name: str) -> DataFrame:
+        """The rows of earlier loads that are still in the store."""
+        runs, _ = self.live_runs(name, [])
+        return self._given(name) if _SEED in runs else self._rows_of(name, runs)
+
     def appended(self, name: str, runs: list[str] | None = None) -> DataFrame:
-        """Rows that committed runs (or the given runs) added to ``name``."""
-        schema = STORE_SCHEMAS[name]
-        runs = self.committed_runs() if runs is None else runs
-        empty = self.spark.createDataFrame([], schema)
-        if not runs:
-            return empty
-        df = self._read_or_none(
-            lambda: self.spark.read.schema(_folder_schema(name)).parquet(f"{self.root}/{name}")
-        )
-        if df is None:
-            return empty
-        return df.where(F.col("load_run").isin(runs)).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields]
-        )
+        """Rows that committed runs (or the given runs) added to ``name`` and that are still in the store."""
+        return self._rows_of(name, self.live_runs(name, runs)[1])
 
     def table(self, name: str, runs: list[str] | None = None) -> DataFrame:
         """The seed rows and every committed run's rows of ``name``."""
@@ -105,7 +140,9 @@ class ParquetStore:
         return {name: self.table(name, runs) for name in STORE_SCHEMAS}
 
     def readings_between(self, first_us: int, last_us: int, runs: list[str]) -> DataFrame:
-        """Stored readings taken between two instants, in epoch microseconds (inclusive).
+        """Readings ever stored that were taken between two instants, in epoch microseconds (inclusive).
+
+        Removed readings are among them, so that a load does not bring them back.
 
         The time filter reaches the Parquet scans (row groups outside the
         range are skipped), and appended runs are also pruned by their
@@ -116,7 +153,7 @@ class ParquetStore:
         t = F.col("reading_time_taken")
         first, last = F.timestamp_micros(F.lit(first_us)), F.timestamp_micros(F.lit(last_us))
         in_range = (t >= first) & (t <= last)
-        seed = self.seed("reading").where(in_range)
+        seed = self._given("reading").where(in_range)
         if not runs:
             return seed
         df = self._read_or_none(
@@ -141,7 +178,7 @@ class ParquetStore:
             rows = []
             for name, schema in STORE_SCHEMAS.items():
                 id_col = schema.fieldNames()[0]
-                value = self.seed(name).agg(F.max(id_col)).collect()[0][0]
+                value = self._given(name).agg(F.max(id_col)).collect()[0][0]
                 rows.append((name, int(value or 0)))
             seed = self.spark.createDataFrame(rows, "table_name string, max_id bigint")
             seed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{_SEED_IDS}")
@@ -194,3 +231,34 @@ class ParquetStore:
             .write.mode("append")
             .parquet(f"{self.root}/{_COMMITS}")
         )
+
+    def rewrite(self, names: Iterable[str], change: Callable[[DataFrame], DataFrame] = lambda rows: rows, seed: bool = False) -> None:
+        """Replace the rows of ``names`` by what ``change`` makes of them, all in one visible step.
+
+        Rows of the seed are only rewritten with ``seed``. Loads may run meanwhile: what they commit is left as it is.
+        Only one rewrite may run at a time.
+        """
+        run_id, committed, rows = self.new_run_id(), self.committed_runs(), []
+        now = dt.datetime.now(dt.timezone.utc)
+        for name in names:
+            _, loads = self.live_runs(name, committed)
+            if loads:
+                self.stage(run_id, name, change(self._rows_of(name, loads)))
+                rows.append((now, name, run_id, sorted(loads), False))
+            if seed:
+                given, _ = self.live_runs(name, [])
+                self.stage(f"{run_id}-seed", name, change(self.seed(name)))
+                rows.append((now, name, f"{run_id}-seed", sorted(given), True))
+        if rows:
+            self.spark.createDataFrame(rows, _REWRITE_ROW).coalesce(1).write.mode("append").parquet(f"{self.root}/{_REWRITES}")
+
+    def compact(self, most_runs: int = 20) -> list[str]:
+        """Join the runs of each table that has more than ``most_runs``; returns the names of these tables.
+
+        Called after each load, it keeps the number of files that a reader opens from growing with the number of loads.
+        """
+        committed = self.committed_runs()
+        crowded = [name for name in STORE_SCHEMAS if len(self.live_runs(name, committed)[1]) > most_runs]
+        if crowded:
+            self.rewrite(crowded)
+        return crowded

@@ -11,6 +11,7 @@ CASES = [
     ("daily_summary_archive", R.daily_summary_archive, R.DAILY_SUMMARY_ARCHIVE_SQL),
     ("summary_history", R.summary_history, R.SUMMARY_HISTORY_SQL),
     ("retain_recent", R.retain_recent, R.RETAIN_RECENT_SQL),
+    ("short_term_readings", R.short_term_readings, R.SHORT_TERM_READINGS_SQL),
     ("latest_readings", R.latest_readings, R.LATEST_READINGS_SQL),
     ("alerts_by_plant", R.alerts_by_plant, R.ALERTS_BY_PLANT_SQL),
     ("readings_by_botanist", R.readings_by_botanist, R.READINGS_BY_BOTANIST_SQL),
@@ -56,7 +57,7 @@ def test_expire_keeps_unarchived_days(spark, small_dir, tmp_path):
     archive = str(tmp_path / "archive")
     readings = R._readings(spark, small_dir)
     R.S.write_summary_archive(R.S.daily_summary(readings, "2026-03-01 00:00:00"), archive)
-    kept = R.S.expire_archived(spark, readings, archive, "2026-03-02 00:00:00", str(tmp_path / "kept"))
+    kept = R.S.without_archived(readings, archive, "2026-03-02 00:00:00")
     split = {r.reading_id: r.retained for r in R.retain_recent(spark, small_dir).collect()}
     kept_ids = {r.reading_id for r in kept.select("reading_id").collect()}
     # Only readings of 2026-02-28 (covered by the 2026-03-01 run) may go.
@@ -64,4 +65,5 @@ def test_expire_keeps_unarchived_days(spark, small_dir, tmp_path):
     for rid, retained in split.items():
         gone = rid not in kept_ids
         if gone:
-            assert not retained and dated[rid].date() == dt.date(2026, 2, 28)
+            assert not retained
+        assert gone == (dated[rid] is not None and dated[rid].date() == dt.date(2026, 2, 28))
