@@ -86,18 +86,20 @@ class ParquetStore:
     def loaded_polls(self) -> DataFrame:
         return self.commits().select("poll_id").distinct()
 
-    def _rewrites(self, name: str) -> list:
-        """The table's rewrites in the order they were made: a few small rows, as each one replaces the runs before it."""
+    def rewrites(self) -> list:
+        """All rewrites in the order they were made: one small row for each rewritten table."""
         df = self._read_or_none(lambda: self.spark.read.schema(_REWRITE_ROW).parquet(f"{self.root}/{_REWRITES}"))
-        return [] if df is None else df.where(F.col("table_name") == name).orderBy("rewritten_at").collect()
+        return [] if df is None else df.orderBy("rewritten_at").collect()
 
-    def live_runs(self, name: str, runs: list[str] | None = None) -> tuple[set[str], set[str]]:
+    def live_runs(self, name: str, runs: list[str] | None = None, rewrites: list | None = None) -> tuple[set[str], set[str]]:
         """The runs that hold the rows of ``name`` now: those of the seed and those of loads.
 
-        With ``runs``, the table as it was when only these runs were committed.
+        With ``runs``, the table as it was when only these runs were committed; with ``rewrites``, as of one reading of them.
         """
         seed, loads = {_SEED}, set(self.committed_runs() if runs is None else runs)
-        for rewrite in self._rewrites(name):
+        for rewrite in self.rewrites() if rewrites is None else rewrites:
+            if rewrite.table_name != name:
+                continue
             live = seed if rewrite.of_seed else loads
             if live.issuperset(rewrite.replaced):
                 live.difference_update(rewrite.replaced)
@@ -121,23 +123,26 @@ class ParquetStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(table_path(self.seed_dir, name)).select(*schema.fieldNames())
 
-    def seed(self, name: str) -> DataFrame:
+    def seed(self, name: str, rewrites: list | None = None) -> DataFrame:
         """The rows of earlier loads that are still in the store."""
-        runs, _ = self.live_runs(name, [])
+        runs, _ = self.live_runs(name, [], rewrites)
         return self._given(name) if _SEED in runs else self._rows_of(name, runs)
 
-    def appended(self, name: str, runs: list[str] | None = None) -> DataFrame:
+    def appended(self, name: str, runs: list[str] | None = None, rewrites: list | None = None) -> DataFrame:
         """Rows that committed runs (or the given runs) added to ``name`` and that are still in the store."""
-        return self._rows_of(name, self.live_runs(name, runs)[1])
+        return self._rows_of(name, self.live_runs(name, runs, rewrites)[1])
 
-    def table(self, name: str, runs: list[str] | None = None) -> DataFrame:
-        """The seed rows and every committed run's rows of ``name``."""
-        return self.seed(name).unionByName(self.appended(name, runs))
+    def table(self, name: str, runs: list[str] | None = None, rewrites: list | None = None) -> DataFrame:
+        """The seed rows and every committed run's rows of ``name``, as of one reading of the rewrites."""
+        rewrites = self.rewrites() if rewrites is None else rewrites
+        return self.seed(name, rewrites).unionByName(self.appended(name, runs, rewrites))
 
     def tables(self, runs: list[str] | None = None) -> dict[str, DataFrame]:
-        """All nine tables as of one reading of the commit log."""
+        """All nine tables as of one reading of the commit log and of the rewrites."""
+        # Rewrites come first: one made after this only replaces runs that are still there to read.
+        rewrites = self.rewrites()
         runs = self.committed_runs() if runs is None else runs
-        return {name: self.table(name, runs) for name in STORE_SCHEMAS}
+        return {name: self.table(name, runs, rewrites) for name in STORE_SCHEMAS}
 
     def readings_between(self, first_us: int, last_us: int, runs: list[str]) -> DataFrame:
         """Readings ever stored that were taken between two instants, in epoch microseconds (inclusive).
@@ -238,16 +243,16 @@ class ParquetStore:
         Rows of the seed are only rewritten with ``seed``. Loads may run meanwhile: what they commit is left as it is.
         Only one rewrite may run at a time.
         """
-        run_id, committed, rows = self.new_run_id(), self.committed_runs(), []
+        run_id, committed, made, rows = self.new_run_id(), self.committed_runs(), self.rewrites(), []
         now = dt.datetime.now(dt.timezone.utc)
         for name in names:
-            _, loads = self.live_runs(name, committed)
+            _, loads = self.live_runs(name, committed, made)
             if loads:
                 self.stage(run_id, name, change(self._rows_of(name, loads)))
                 rows.append((now, name, run_id, sorted(loads), False))
             if seed:
-                given, _ = self.live_runs(name, [])
-                self.stage(f"{run_id}-seed", name, change(self.seed(name)))
+                given, _ = self.live_runs(name, [], made)
+                self.stage(f"{run_id}-seed", name, change(self.seed(name, made)))
                 rows.append((now, name, f"{run_id}-seed", sorted(given), True))
         if rows:
             self.spark.createDataFrame(rows, _REWRITE_ROW).coalesce(1).write.mode("append").parquet(f"{self.root}/{_REWRITES}")
@@ -257,8 +262,8 @@ class ParquetStore:
 
         Called after each load, it keeps the number of files that a reader opens from growing with the number of loads.
         """
-        committed = self.committed_runs()
-        crowded = [name for name in STORE_SCHEMAS if len(self.live_runs(name, committed)[1]) > most_runs]
+        committed, made = self.committed_runs(), self.rewrites()
+        crowded = [name for name in STORE_SCHEMAS if len(self.live_runs(name, committed, made)[1]) > most_runs]
         if crowded:
             self.rewrite(crowded)
         return crowded
