@@ -255,9 +255,9 @@ def late_arrivals(records: DataFrame, block: int = 4096) -> DataFrame:
     Per poll the first and last landing times are aggregated; a poll is
     late when the earliest landing among later polls precedes its last
     landing. That suffix minimum is a two-level scan: polls are cut into
-    blocks of consecutive ids, each block's minimum is spread to earlier
-    blocks over the small block table, and the rest is a window within
-    each block.
+    blocks of consecutive ids, a running minimum over the block table (one
+    row for ``block`` polls) covers the later blocks, and the rest is a
+    window within each block.
     """
     polls = records.groupBy("poll_id").agg(
         F.min("polled_at").alias("polled_at"),
@@ -265,12 +265,8 @@ def late_arrivals(records: DataFrame, block: int = 4096) -> DataFrame:
         F.max("received_at").alias("last_received"),
     ).withColumn("_block", F.floor(F.col("poll_id") / F.lit(block)))
     block_min = polls.groupBy("_block").agg(F.min("first_received").alias("_bmin"))
-    later_blocks = (
-        block_min.alias("a")
-        .join(block_min.alias("b"), F.col("b._block") > F.col("a._block"))
-        .groupBy(F.col("a._block").alias("_block"))
-        .agg(F.min("b._bmin").alias("_later_blocks_min"))
-    )
+    after = Window.orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = block_min.select("_block", F.min("_bmin").over(after).alias("_later_blocks_min"))
     within = Window.partitionBy("_block").orderBy(F.col("poll_id").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )

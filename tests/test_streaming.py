@@ -4,11 +4,14 @@ import datetime as dt
 
 import pytest
 
+from leafline.operators.summaries import read_summary_archive
 from leafline.plans.load import load_polls, store_growth
 from leafline.plans.transform import clean_rows
 from leafline.schemas import SENSOR_POLL
 from leafline.sources.store import ParquetStore
 from leafline.streaming import jobs
+from leafline.streaming.days import DailyTotals
+from leafline.streaming.sources import CLEAN_STREAM_ROW
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -81,3 +84,49 @@ def test_a_named_load_runs_once(spark, tmp_path, deliveries):
     assert before == 6
     assert load_polls(spark, rows, store, once="late records") == {}
     assert store.table("reading").count() == before
+
+
+def _taken(plant, at, temperature, landed=None, alert=False):
+    """A made-up clean row that lands a minute after its reading unless said otherwise."""
+    row = dict.fromkeys(CLEAN_STREAM_ROW.fieldNames()) | {
+        "poll_id": int((at - START).total_seconds()) // 60, "endpoint_id": plant or 0, "plant_id": plant,
+        "reading_time_taken": at, "reading_temperature": temperature, "reading_error": False, "reading_alert": alert,
+        "received_at": landed or at + dt.timedelta(minutes=1),
+    }
+    return tuple(row[name] for name in CLEAN_STREAM_ROW.fieldNames())
+
+
+def test_a_day_is_archived_once_complete_and_corrected_later(spark, tmp_path):
+    source, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    hour = lambda h: START + dt.timedelta(hours=h)
+
+    def run(rows, drain=False):
+        spark.createDataFrame(rows, CLEAN_STREAM_ROW).coalesce(1).write.mode("append").parquet(source)
+        result = jobs.stream_daily_summary(spark, source, root, drain=drain)
+        return sorted((r.summary_date.day, r.plant_id, r.reading_temperature, r.reading_alert) for r in result.collect())
+
+    def archived():
+        return sorted((r.summary_date.day, r.plant_id, r.reading_temperature, r.reading_alert)
+                      for r in read_summary_archive(spark, f"{root}/archive").collect())
+
+    assert run([_taken(1, hour(1), 10.0), _taken(2, hour(2), None), _taken(None, hour(3), 50.0)]) == []
+    # The next day has begun, but readings of the first may still be on their way.
+    assert run([_taken(1, hour(23), 20.0, alert=True), _taken(1, hour(24), 5.0)]) == []
+    first_day = [(2, 1, 15.0, 1), (2, 2, None, 0)]
+    assert run([_taken(1, hour(26), 7.0)]) == first_day == archived()
+    # A late reading replaces its day; a row that landed twice counts once.
+    late = _taken(1, hour(5), 60.0, landed=hour(27))
+    first_day[0] = (2, 1, 30.0, 1)
+    assert run([late, late, _taken(1, hour(1), 10.0)]) == first_day == archived()
+    assert run([_taken(3, hour(28), 1.0)], drain=True) == first_day + [(3, 1, 6.0, 0), (3, 3, 1.0, 0)]
+    assert archived() == first_day
+
+
+def test_a_micro_batch_that_runs_again_adds_nothing(spark, tmp_path):
+    days = DailyTotals(spark, str(tmp_path))
+    batches = [[_taken(1, START, 10.0)], [_taken(1, START + dt.timedelta(hours=1), 20.0)], [_taken(1, START + dt.timedelta(hours=30), 1.0)]]
+    for batch_id in (0, 0, 1, 1, 2, 2):
+        days.add(spark.createDataFrame(batches[batch_id], CLEAN_STREAM_ROW), batch_id)
+    assert [tuple(r)[:2] for r in days.summaries(open_days=False).collect()] == [(1, 15.0)]
+    # The second day's readings touch no totals of the first.
+    assert spark.read.parquet(f"{tmp_path}/totals/batch=2").select("summary_date").distinct().count() == 1
