@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from leafline.llm.storage import stored
 from leafline.llm.text import LOWER, PUNCTUATION, Sequence, as_long, find_words, lower_words, range_hashes, text_slices
@@ -31,7 +31,7 @@ from leafline.llm.text import LOWER, PUNCTUATION, Sequence, as_long, find_words,
 WINDOW = 13
 #: Terms of a window whose lists are intersected.
 RAREST = 3
-#: Rarest terms within the same stretch of so many words make a proximity match.
+#: Rarest terms that stand at most so many words from where the phrase has them make a proximity match.
 NEARBY = 32
 BLOCK_WORDS = 2_000_000
 
@@ -87,6 +87,25 @@ def _only(terms: np.ndarray, positions: bool):
     return post
 
 
+@F.arrow_udf(BooleanType())
+def _near(first: pa.Array, second: pa.Array, third: pa.Array) -> pa.Array:
+    """Whether a place in ``first`` has one of each other list at most ``NEARBY`` words away; a null list asks for nothing."""
+    apart = 1 << 33  # more than any two places of one document
+
+    def places(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        return rows, rows * apart + lists.flatten().to_numpy(zero_copy_only=False)
+
+    rows, own = places(first)
+    near = np.ones(len(own), bool)
+    for lists in (second, third):
+        other = np.concatenate([[-apart], places(lists)[1], [(len(lists) + 1) * apart]])
+        after = np.searchsorted(other, own)
+        distance = np.minimum(other[after] - own, own - other[after - 1])
+        near &= (distance <= NEARBY) | lists.is_null().to_numpy(zero_copy_only=False)[rows]
+    return pa.array(np.bincount(rows[near], minlength=len(first)) > 0)
+
+
 def _block_candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """Places where the windows of one block of items may start: ``doc_id``, ``start``, ``exact``, ``hash``, ``size``, ``items``."""
     pick = lambda rows: np.sort(np.array([row[0] for row in rows.distinct().collect()], np.int64).view(np.uint64))
@@ -115,12 +134,11 @@ def _block_candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
     for i in range(1, RAREST):  # a window of one or two words has fewer terms
         found = found.join(starts(i), ["doc_id", f"term{i}"], "left").where(f"term{i} is null or list{i} is not null")
     moved = [f"transform(list{i}, p -> p - rarest[{i}].place)" for i in range(RAREST)]
-    cells = [f"transform({m}, p -> p div {NEARBY})" for m in moved]
-    both = lambda lists: reduce(lambda a, i: f"if(term{i} is null, {a}, array_intersect({a}, {lists[i]}))", range(1, RAREST), lists[0])
+    exact = reduce(lambda a, i: f"if(term{i} is null, {a}, array_intersect({a}, {moved[i]}))", range(1, RAREST), moved[0])
     return found.select(
         "doc_id", "hash", "size", "items",
-        F.expr(f"filter(array_distinct({both(moved)}), p -> p >= 0)").alias("starts"),
-        F.expr(f"size({both(cells)}) > 0").alias("near"),
+        F.expr(f"filter(array_distinct({exact}), p -> p >= 0)").alias("starts"),
+        _near.asNondeterministic()(*map(F.expr, moved)).alias("near"),
     ).where("near or size(starts) > 0")
 
 

@@ -3,7 +3,7 @@
 Email and IP addresses, payment cards and phone numbers are found by pattern
 and check. An information-theoretic step then estimates from the whole corpus
 how strongly a word discloses one of these identifiers: among the documents that
-hold the word, the share where it stands shortly before the identifier. A word that occurs with
+hold the word, the share where it stands close to the identifier, before or after it. A word that occurs with
 it in several different texts and almost nowhere else names the person as well
 as the identifier does, so its occurrences are reported, and removed or replaced
 by a general label, too.
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from leafline.llm.storage import stored
 
-#: Share of a term's documents in which it must stand before the identifier.
+#: Share of a term's documents in which it must stand close to the identifier.
 DISCLOSURE = 0.8
 #: Different texts that must hold both.
 SUPPORT = 4
-#: Characters before an identifier whose words may name its owner.
+#: Characters on either side of an identifier whose words may name its owner.
 CONTEXT = 80
 
 KINDS = ("email", "ip", "card", "phone")
@@ -44,24 +44,25 @@ _CHECKS = {
                if(i % 2 = 1, int(substr(d, i, 1)), int(substr(d, i, 1)) * 2 - if(int(substr(d, i, 1)) > 4, 9, 0))) % 10 = 0""",
     "phone": "length(d) between 9 and 15",
 }
-_SPAN = "start:int,end:int,value:string,before:string"
+_SPAN = "start:int,end:int,value:string,context:string"
 _WORD_BREAK = r"[^\p{L}\p{N}]+"
 
 
 def _spans(pattern: str, check: str = "true") -> str:
-    """SQL for the checked matches in ``text``, in order: where they start and end (exclusive) in characters, and the text before.
+    """SQL for the checked matches in ``text``, in order: where they start and end (exclusive) in characters, and the text around.
 
     ``pattern`` is SQL too. The lengths of the matches and of the text between them give the places.
     """
     return f"""
         filter(aggregate(
-            arrays_zip(regexp_extract_all(text, {pattern}, 0), split(text, {pattern}, -1)),
+            transform(array(split(text, {pattern}, -1)), between -> arrays_zip(
+                regexp_extract_all(text, {pattern}, 0), slice(between, 1, size(between)), slice(between, 2, size(between))))[0],
             named_struct('at', 0, 'found', cast(array() as array<struct<{_SPAN}>>)),
             (done, p) -> named_struct(
                 'at', done.at + length(p.`1`) + coalesce(length(p.`0`), 0),
                 'found', if(p.`0` is null, done.found, concat(done.found, array(named_struct(
                     'start', done.at + length(p.`1`), 'end', done.at + length(p.`1`) + length(p.`0`),
-                    'value', p.`0`, 'before', right(p.`1`, {CONTEXT})))))),
+                    'value', p.`0`, 'context', concat(right(p.`1`, {CONTEXT}), ' ', left(p.`2`, {CONTEXT}))))))),
             done -> done.found
         ), s -> exists(array(reverse(regexp_replace(s.value, '[^0-9]', ''))), d -> {check}))"""
 
@@ -80,7 +81,7 @@ def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """``term``: words that give an identifier away, by their co-occurrence with it in the whole corpus."""
     entity = F.explode(F.concat(*KINDS)).alias("entity")
     near = found.select("doc_id", F.xxhash64("text").alias("source_text"), entity)
-    near = near.select("doc_id", "source_text", "entity.value", F.explode(F.split(F.lower("entity.before"), _WORD_BREAK)).alias("term"))
+    near = near.select("doc_id", "source_text", "entity.value", F.explode(F.split(F.lower("entity.context"), _WORD_BREAK)).alias("term"))
     together = near.where("length(term) > 1").groupBy("term", "value").agg(
         F.countDistinct("doc_id").alias("together"), F.countDistinct("source_text").alias("texts"))
     together = together.where(f"texts >= {SUPPORT}").groupBy("term").agg(F.max("together").alias("together"))
