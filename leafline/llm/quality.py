@@ -1,9 +1,10 @@
 """Text quality by the vote of the nearest labelled documents in a latent-semantic space.
 
-A document is a bag of surface terms: runs of three character kinds (lower
-case, capital, digit, space, line end, each common mark), words that repeat the
-word before them, and words seen earlier in the document. They tell prose from
-tables, shouting, symbol noise and stuttering in any language. Labelled
+A document is a bag of terms of two sorts. Surface terms are runs of three
+character kinds (lower case, capital, digit, space, line end, each common mark),
+words that repeat the word before them, and words seen earlier in the document.
+They tell prose from tables, shouting, symbol noise and stuttering in any
+language. Words, hashed to a fixed number of terms, tell what is said. Labelled
 documents are weighted by inverse document frequency and reduced to latent
 vectors by a singular value decomposition. Each document is then compared with
 all labelled vectors by exact matrix products, and its nearest neighbours vote,
@@ -39,7 +40,12 @@ for _kind, _mark in enumerate(".,!|*#$%&-", start=5):
 
 _SHAPES = 16**3
 #: Shape terms, then: words equal to the one before (beyond a tenth of all), word seen earlier in the text, first use of a word.
-TERMS = _SHAPES + 3
+_SURFACE = _SHAPES + 3
+#: Terms that words are hashed to.
+WORD_TERMS = 4096
+TERMS = _SURFACE + WORD_TERMS
+#: Weight of the words of a document beside its surface terms.
+WORD_WEIGHT = 0.5
 
 
 def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -58,12 +64,15 @@ def term_counts(column: pa.Array) -> Iterator[np.ndarray]:
             data = LOWER[data]
             starts, stops, bounds = find_words(data, offsets, WHITE_SPACE)
             words = range_hashes(data, starts, stops)
+            owners = np.repeat(np.arange(end - row), np.diff(bounds))
+            found = np.bincount(owners * WORD_TERMS + (words % WORD_TERMS).astype(np.int64), minlength=(end - row) * WORD_TERMS)
+            counts[row:end, _SURFACE:] = found.reshape(end - row, WORD_TERMS)
             for i in range(end - row):
                 own = words[bounds[i] : bounds[i + 1]]
                 if len(own):
                     distinct = len(np.unique(own))
                     stutters = np.count_nonzero(own[1:] == own[:-1]) - len(own) / 10  # prose repeats a word now and then
-                    counts[row + i, _SHAPES:] = max(0, stutters), len(own) - distinct, distinct
+                    counts[row + i, _SHAPES:_SURFACE] = max(0, stutters), len(own) - distinct, distinct
         yield counts
 
 
@@ -78,7 +87,7 @@ class QualityModel:
     prior: float
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
-        return _unit(_unit(np.log1p(counts) * self.term_weights) @ self.axes)
+        return _unit(_weighted(counts, self.term_weights) @ self.axes)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """The similarity-weighted share of good neighbours; the overall share for a text without terms."""
@@ -98,13 +107,19 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return (rows / np.where(norms > 0, norms, 1)).astype(np.float32)
 
 
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted terms in which surface and words each have a fixed share, however long the text."""
+    terms = np.log1p(counts) * weights
+    return np.hstack([_unit(terms[:, :_SURFACE]), WORD_WEIGHT * _unit(terms[:, _SURFACE:])])
+
+
 def fit_model(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
     """Latent vectors of labelled term counts. Without labels every document scores 0.5."""
     if not len(labels):
         none = np.zeros((0, DIMENSIONS), np.float32)
         return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, DIMENSIONS), np.float32), none, np.zeros(0), 0.5)
     weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 0.1
-    terms = _unit(np.log1p(counts) * weights)
+    terms = _weighted(counts, weights)
     # The eigenvectors of the smaller Gram matrix give the same decomposition.
     values, left = np.linalg.eigh((terms @ terms.T).astype(np.float64))
     top = [i for i in np.argsort(-values)[:DIMENSIONS] if values[i] > 1e-6]
