@@ -124,9 +124,11 @@ def test_a_day_is_archived_once_complete_and_corrected_later(spark, tmp_path):
 
 def test_a_micro_batch_that_runs_again_adds_nothing(spark, tmp_path):
     days = DailyTotals(spark, str(tmp_path))
-    batches = [[_taken(1, START, 10.0)], [_taken(1, START + dt.timedelta(hours=1), 20.0)], [_taken(1, START + dt.timedelta(hours=30), 1.0)]]
-    for batch_id in (0, 0, 1, 1, 2, 2):
+    assert days.summaries(open_days=True).isEmpty()
+    batches = [[_taken(None, START, 5.0)], [_taken(1, START, 10.0)], [_taken(1, START + dt.timedelta(hours=1), 20.0)],
+               [_taken(1, START + dt.timedelta(hours=30), 1.0)]]
+    for batch_id in (0, 0, 1, 1, 2, 2, 3, 3):
         days.add(spark.createDataFrame(batches[batch_id], CLEAN_STREAM_ROW), batch_id)
     assert [tuple(r)[:2] for r in days.summaries(open_days=False).collect()] == [(1, 15.0)]
     # The second day's readings touch no totals of the first.
-    assert spark.read.parquet(f"{tmp_path}/totals/batch=2").select("summary_date").distinct().count() == 1
+    assert spark.read.parquet(f"{tmp_path}/totals/batch=3").select("summary_date").distinct().count() == 1
