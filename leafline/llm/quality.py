@@ -114,16 +114,23 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_model(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
-    """Latent vectors of labelled term counts. Without labels every document scores 0.5."""
+    """Latent vectors of labelled term counts. Without labels every document scores 0.5.
+
+    Full-size copies are avoided: besides ``counts`` only one matrix of that shape is held.
+    """
     if not len(labels):
         none = np.zeros((0, DIMENSIONS), np.float32)
         return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, DIMENSIONS), np.float32), none, np.zeros(0), 0.5)
     weights = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 0.1
-    terms = _weighted(counts, weights)
+    terms = np.empty(counts.shape, np.float32)
+    for start in range(0, len(counts), BLOCK_ROWS):
+        block = slice(start, start + BLOCK_ROWS)
+        terms[block] = _weighted(counts[block].astype(np.float32), weights)
     # The eigenvectors of the smaller Gram matrix give the same decomposition.
     values, left = np.linalg.eigh((terms @ terms.T).astype(np.float64))
     top = [i for i in np.argsort(-values)[:DIMENSIONS] if values[i] > 1e-6]
-    axes = (terms.T @ left[:, top] / np.sqrt(values[top])).astype(np.float32)
+    directions = left[:, top] / np.sqrt(values[top])
+    axes = np.vstack([terms[:, start : start + 1024].T @ directions for start in range(0, TERMS, 1024)]).astype(np.float32)
     return QualityModel(weights, axes, _unit(terms @ axes), labels.astype(float), float(labels.mean()))
 
 
@@ -146,16 +153,18 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX
             for counts in term_counts(batch["text"]):
                 quality = batch["quality"].slice(start, len(counts))
                 start += len(counts)
-                rows = [row.astype(np.float16).tobytes() for row in np.minimum(counts, 60000)]
-                yield pa.RecordBatch.from_arrays([quality.cast(pa.int32()), pa.array(rows, pa.binary())], ["quality", "counts"])
+                used = [np.flatnonzero(row).astype(np.uint16) for row in counts]
+                values = [np.minimum(row[terms], 60000).astype(np.float16) for row, terms in zip(counts, used)]
+                columns = [pa.array([part.tobytes() for part in parts], pa.binary()) for parts in (used, values)]
+                yield pa.RecordBatch.from_arrays([quality.cast(pa.int32()), *columns], ["quality", "terms", "counts"])
 
     # The broadcast side holds at most max_labelled ids.
     texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    rows = texts.select("quality", "text").mapInArrow(count, "quality int, counts binary").collect()
-    rows.sort(key=lambda row: (bytes(row["counts"]), row["quality"]))  # task order must not change the model
-    if not rows:
-        return fit_model(np.zeros((0, TERMS), np.float32), np.zeros(0))
-    counts = np.stack([np.frombuffer(row["counts"], np.float16) for row in rows]).astype(np.float32)
+    rows = texts.select("quality", "text").mapInArrow(count, "quality int, terms binary, counts binary").collect()
+    rows.sort(key=lambda row: (bytes(row["terms"]), bytes(row["counts"]), row["quality"]))  # task order must not change the model
+    counts = np.zeros((len(rows), TERMS), np.float16)
+    for place, row in enumerate(rows):
+        counts[place, np.frombuffer(row["terms"], np.uint16)] = np.frombuffer(row["counts"], np.float16)
     return fit_model(counts, np.array([row["quality"] for row in rows]))
 
 
