@@ -147,6 +147,43 @@ def days_since_watered(rows: DataFrame, as_of) -> DataFrame:
     return latest.select("plant_id", "last_watered", days.alias("days_since_watered"))
 
 
+def watering_forecast(rows: DataFrame, as_of, dry: float = 20) -> DataFrame:
+    """Per plant, how fast its soil dries after a watering, and whether it is due for water at ``as_of``.
+
+    A least-squares line of moisture against the hours since watering is fitted to all good readings of a plant up
+    to ``as_of``; of several for one reading time the first polled counts. The line gives ``drying_rate`` (percent
+    an hour; 0 below 0.01, null when all readings have the same distance to a watering) and ``dry_after_hours``,
+    when moisture falls to ``dry`` percent. Without a rate there is no forecast and the plant is not due.
+    """
+    cutoff = as_timestamp(as_of)
+    good = (
+        ~F.col("reading_error") & F.col("plant_id").isNotNull() & F.col("reading_soil_moisture").between(0, 100)
+        & (F.col("reading_last_watered") <= F.col("reading_time_taken")) & (F.col("reading_time_taken") <= cutoff)
+    )
+    reading = F.struct("reading_last_watered", "reading_soil_moisture")
+    first = rows.where(good).groupBy("plant_id", "reading_time_taken").agg(F.min_by(reading, F.struct("poll_id", "endpoint_id")).alias("r"))
+
+    def hours(start: Column, end: Column) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
+
+    moisture, since = F.col("r.reading_soil_moisture"), hours(F.col("r.reading_last_watered"), F.col("reading_time_taken"))
+    lines = first.groupBy("plant_id").agg(
+        F.max("reading_time_taken").alias("last_seen"),
+        F.max("r.reading_last_watered").alias("last_watered"),
+        F.when(F.min(since) < F.max(since), -F.regr_slope(moisture, since)).alias("slope"),
+        F.regr_intercept(moisture, since).alias("start"),
+    )
+    rate = F.when(F.col("slope") < 0.01, 0.0).otherwise(F.col("slope"))
+    left = F.when(F.col("drying_rate") > 0, F.greatest(F.lit(0.0), (F.col("start") - dry) / F.col("drying_rate")))
+    return (
+        lines.withColumn("hours_since_watered", hours(F.col("last_watered"), cutoff))
+        .withColumn("drying_rate", rate)
+        .withColumn("dry_after_hours", left)
+        .withColumn("due", F.coalesce(F.col("hours_since_watered") >= F.col("dry_after_hours"), F.lit(False)))
+        .drop("slope", "start")
+    )
+
+
 def watering_events(rows: DataFrame) -> DataFrame:
     """Distinct watering times per plant, with the hours since the plant's previous one.
 

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from leafline.operators import normalize as N
 from leafline.operators.constraints import constraint_violations as check_constraints
+from leafline.operators.identities import merge_identities
 from leafline.operators.positions import with_dense_position
+from leafline.operators.reconciliation import load_outcomes, outcomes_per_poll
 from leafline.plans.extract import extract_polls
 from leafline.plans.transform import (
     TRANSFORM_POLL_SQL, clean_rows, read_clean_table, transform_rows, write_clean_table,
@@ -29,7 +31,7 @@ from leafline.schemas import (
 )
 from leafline.session import checkpoint_root, scratch_dir, use_utc
 from leafline.sources.store import ParquetStore
-from leafline.sources.tables import read_table
+from leafline.sources.tables import read_sensor_polls, read_table
 
 
 def load_polls(
@@ -170,6 +172,27 @@ def load_store(spark: SparkSession, data_dir: str, store_root: str | None = None
     return rows_added(spark, added)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str, lost_path: str | None = None) -> DataFrame:
+    """Account for every landed record after a load of all polls; the lost ones are written to a table of their own.
+
+    That table holds ``poll_id``, ``endpoint_id``, ``plant_id`` and the reading time, at ``lost_path`` or below the checkpoint folder.
+    """
+    checkpoint_root(spark)
+    store = _store(spark, data_dir, None)
+    needed = ("poll_id", "endpoint_id", "plant_id", "reading_time_taken", "species_name", "origin_longitude")
+    outcomes = load_outcomes(transform_rows(spark, data_dir, columns=needed), store.tables(store.committed_runs())).checkpoint(eager=True)
+    outcomes.where("outcome = 'lost'").drop("outcome", "unlinked").write.mode("overwrite").parquet(lost_path or scratch_dir(spark, "lost_records"))
+    return outcomes_per_poll(outcomes, read_sensor_polls(spark, data_dir))
+
+
+def merge_botanist_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Botanists recorded under several emails or phones, so that each person's readings count together."""
+    use_utc(spark)
+    checkpoint_root(spark)
+    rows = transform_rows(spark, data_dir, columns=("poll_id", "endpoint_id", "botanist_email", "botanist_phone"))
+    return merge_identities(read_table(spark, data_dir, "botanist"), rows)
+
+
 def load_store_composite_keys(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The load job with composite natural keys for readings, cities and origins."""
     added = load_polls(spark, _clean_table(spark, data_dir), _store(spark, data_dir, store_root),

@@ -61,6 +61,12 @@ def days_since_watered(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return P.days_since_watered(_rows(spark, data_dir, "plant_id", "reading_time_taken", "reading_last_watered"), as_of)
 
 
+def watering_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_WATERING_AS_OF, dry: float = 20) -> DataFrame:
+    """When each plant's soil runs dry, from how it dried after past waterings, so that it is watered in time."""
+    columns = ("plant_id", "reading_time_taken", "reading_last_watered", "reading_soil_moisture", "reading_error")
+    return P.watering_forecast(_rows(spark, data_dir, *columns), as_of, dry)
+
+
 def watering_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watering events per plant, from changes in the reported last-watered time."""
     return P.watering_events(_rows(spark, data_dir, "plant_id", "reading_last_watered"))
@@ -179,6 +185,26 @@ WHERE plant_id IS NOT NULL AND reading_time_taken IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY plant_id ORDER BY reading_time_taken DESC, poll_id DESC, endpoint_id DESC) = 1
 """
 
+WATERING_FORECAST_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (plant_id, reading_time_taken) plant_id, reading_time_taken, reading_last_watered,
+    reading_soil_moisture AS moisture, (epoch_us(reading_time_taken) - epoch_us(reading_last_watered)) / 3600e6 AS hours
+  FROM {_ROWS}
+  WHERE NOT reading_error AND plant_id IS NOT NULL AND reading_soil_moisture BETWEEN 0 AND 100
+    AND reading_last_watered <= reading_time_taken AND reading_time_taken <= TIMESTAMPTZ '2026-03-30 00:00:00+00'
+  ORDER BY plant_id, reading_time_taken, poll_id, endpoint_id
+), lines AS (
+  SELECT plant_id, max(reading_time_taken) AS last_seen, max(reading_last_watered) AS last_watered,
+    (epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00') - epoch_us(max(reading_last_watered))) / 3600e6 AS hours_since_watered,
+    CASE WHEN min(hours) < max(hours) THEN -regr_slope(moisture, hours) END AS slope, regr_intercept(moisture, hours) AS start
+  FROM r GROUP BY plant_id
+), rates AS (SELECT *, CASE WHEN slope < 0.01 THEN 0 ELSE slope END AS drying_rate FROM lines),
+dry AS (SELECT *, CASE WHEN drying_rate > 0 THEN greatest(0, (start - 20) / drying_rate) END AS dry_after_hours FROM rates)
+SELECT plant_id, last_seen, last_watered, hours_since_watered, drying_rate, dry_after_hours,
+  coalesce(hours_since_watered >= dry_after_hours, false) AS due
+FROM dry
+"""
+
 WATERING_EVENTS_SQL = f"""
 SELECT plant_id, watered_at, first_seen_poll,
   (epoch_us(watered_at) - epoch_us(lag(watered_at) OVER (PARTITION BY plant_id ORDER BY watered_at))) / 3600e6

@@ -22,18 +22,34 @@ import http.client
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "endpoint_id bigint, requested_at timestamp, status_code int, elapsed_ms int, body string"
 
 
+def _read_until(resp, give_up: float) -> bytes:
+    """The whole body; an error once the time is up, also when a slow server keeps sending a few bytes."""
+    parts = []
+    while part := resp.read1(1 << 16):
+        parts.append(part)
+        if time.monotonic() > give_up:
+            raise TimeoutError("the reply took too long")
+    if getattr(resp, "length", None):
+        raise http.client.IncompleteRead(b"".join(parts), resp.length)
+    return b"".join(parts)
+
+
 def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
     """(status, body) of one GET; (None, None) when the request fails or times out."""
     try:
+        give_up = time.monotonic() + timeout
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
-            return status, resp.read().decode("utf-8", errors="replace")
+            return status, _read_until(resp, give_up).decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         try:
             return err.code, err.read().decode("utf-8", errors="replace")
@@ -47,6 +63,22 @@ def fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
+def fetch_requests(requests: DataFrame, url_template: str, timeout: float = 5, tasks: int = 32) -> DataFrame:
+    """One reply (``status_code``, ``body``) for each row of ``poll_id`` and ``endpoint_id``.
+
+    ``tasks`` bounds how many requests run at once. A request that fails or takes longer than
+    ``timeout`` seconds has a null status. Each evaluation of the result asks again, so write it first.
+    """
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            replies = [fetch(url_template.format(id=i), timeout) for i in batch["endpoint_id"]]
+            yield batch.assign(status_code=pd.array([r[0] for r in replies], "Int32"), body=[r[1] for r in replies])
+
+    spread = requests.select("poll_id", "endpoint_id").repartition(tasks, "poll_id", "endpoint_id")
+    return spread.mapInPandas(ask, "poll_id bigint, endpoint_id bigint, status_code int, body string")
+
+
 class IdRange(InputPartition):
     def __init__(self, first: int, last: int):
         super().__init__((first, last))

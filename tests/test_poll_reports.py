@@ -15,6 +15,7 @@ CASES = [
     ("botanist_workload", R.botanist_workload, R.BOTANIST_WORKLOAD_SQL),
     ("plant_health_scorecard", R.plant_health_scorecard, R.PLANT_HEALTH_SCORECARD_SQL),
     ("days_since_watered", R.days_since_watered, R.DAYS_SINCE_WATERED_SQL),
+    ("watering_forecast", R.watering_forecast, R.WATERING_FORECAST_SQL),
     ("watering_events", R.watering_events, R.WATERING_EVENTS_SQL),
     ("alert_episodes", R.alert_episodes, R.ALERT_EPISODES_SQL),
     ("error_streak_alerts", R.error_streak_alerts, R.ERROR_STREAK_ALERTS_SQL),
