@@ -11,7 +11,7 @@ from leafline.schemas import SENSOR_POLL
 from leafline.sources.store import ParquetStore
 from leafline.streaming import jobs
 from leafline.streaming.days import DailyTotals
-from leafline.streaming.sources import CLEAN_STREAM_ROW
+from leafline.streaming.sources import CLEAN_STREAM_ROW, stop_when_idle
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -132,3 +132,18 @@ def test_a_micro_batch_that_runs_again_adds_nothing(spark, tmp_path):
     assert [tuple(r)[:2] for r in days.summaries(open_days=False).collect()] == [(1, 15.0)]
     # The second day's readings touch no totals of the first.
     assert spark.read.parquet(f"{tmp_path}/totals/batch=3").select("summary_date").distinct().count() == 1
+
+
+def test_scheduled_ingest_stops_and_resumes_with_each_poll_once(spark, tmp_path, deliveries):
+    source, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    next_poll = [_record(12, e, 20.0) for e in range(1, 6)]
+    for rows, loaded in ((deliveries[0] + deliveries[1], [1, 2, 3]), (next_poll, [1, 2, 3, 9])):
+        _land(spark, rows, source)
+        query = jobs.start_ingest(spark, source, root, store, interval="1 second")
+        query.processAllAvailable()
+        stop_when_idle(query)
+        assert not query.isActive
+        assert sorted(r.poll_id for r in store.loaded_polls().collect()) == loaded
+    times = [r.reading_time_taken for r in store.appended("reading").collect()]
+    assert len(times) == 6 + 3 * 5 and len(set(times)) == len(times)
