@@ -1,14 +1,5 @@
 """Intermediate tables in the shared folder, so that a lost executor costs a re-read and not a re-run."""
 
-from __future__ import annotations
+from leafline.session import stored
 
-from pyspark.sql import DataFrame
-
-from leafline.session import scratch_dir
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written as Parquet below the session's checkpoint folder and read again, with the same columns."""
-    path = scratch_dir(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+__all__ = ["stored"]

@@ -31,9 +31,9 @@ def _text_columns() -> list[str]:
     return [f.name for f in CLEAN_ROW.fields if isinstance(f.dataType, StringType)]
 
 
-def write_clean_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clean_csv(rows: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
     marked = {c: F.when((F.col(c) == "") | F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _text_columns()}
-    rows.select(*CLEAN_ROW.fieldNames()).withColumns(marked).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    rows.select(*CLEAN_ROW.fieldNames()).withColumns(marked).write.mode(mode).options(**_CSV_OPTIONS).csv(path, compression=compression)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
