@@ -81,11 +81,20 @@ def resolve_parent(rows: DataFrame, link: ParentLink, view: DataFrame, gate_by_p
     return joined.withColumn(link.id_column, F.col("_pid")).drop(*drop)
 
 
-def candidates(spec: TableSpec, clean: DataFrame) -> DataFrame:
-    """Clean rows reduced to the table's columns, blanks as nulls, incomplete rows dropped."""
-    needed = list(dict.fromkeys(
+def needed_columns(specs: list[TableSpec]) -> list[str]:
+    """The record key and the clean columns that these tables are filled from."""
+    return list(dict.fromkeys([*ORDER, *[c for spec in specs for c in _own_columns(spec)]]))
+
+
+def _own_columns(spec: TableSpec) -> list[str]:
+    return list(dict.fromkeys(
         [*spec.columns, *spec.key, *spec.required, *[c for p in spec.parents for c in p.child_keys]]
     ))
+
+
+def candidates(spec: TableSpec, clean: DataFrame) -> DataFrame:
+    """Clean rows reduced to the table's columns, blanks as nulls, incomplete rows dropped."""
+    needed = _own_columns(spec)
     cols = [F.nullif(F.col(c), F.lit("")).alias(c) if c in _STRING_COLUMNS else F.col(c) for c in needed]
     rows = clean.select(*ORDER, *cols)
     if spec.required and not spec.keep_incomplete:

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from leafline.plans.transform import (
 from leafline.schemas import (
     COMPOSITE_KEY_SPECS, LOAD_ORDER, SINGLE_KEY_SPECS, STORE_SCHEMAS, ParentLink, TableSpec,
 )
-from leafline.session import checkpoint_root, scratch_dir, use_utc
+from leafline.session import checkpoint_root, scratch_dir, stored, use_utc
 from leafline.sources.store import ParquetStore
 from leafline.sources.tables import read_sensor_polls, read_table
 
@@ -59,37 +58,35 @@ def load_polls(
         clean = clean.join(store.loaded_polls(), "poll_id", "left_anti")
     elif store.has_load(once):
         return {}
-    pending = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        runs = store.committed_runs()
-        current = store.tables(runs)
-        tops = store.max_ids(runs)
-        run_id = store.new_run_id()
-        views: dict[str, DataFrame] = {}
-        added: dict[str, DataFrame] = {}
-        new_tops: dict[str, int] = {}
-        for name in tables:
-            spec = specs[name]
-            stored = current
-            if "reading_time_taken" in spec.key:
-                # Only stored readings in the batch's time range can share its keys.
-                t_us = F.unix_micros("reading_time_taken")
-                first, last = pending.agg(F.min(t_us), F.max(t_us)).collect()[0]
-                if first is not None:
-                    stored = {**current, name: store.readings_between(first, last, runs)}
-            top = tops.get(name, 0) if spec.id_column else 0
-            rows = N.new_table_rows(spec, pending, stored, views, top)
-            if name != "reading":
-                # Dimension-sized: cut the lineage so children look up a fixed set of new rows.
-                rows = rows.checkpoint(eager=True)
-                views[name] = N.lookup_view(spec, current, rows)
-            added[name] = store.stage(run_id, name, rows)
-            if spec.id_column:
-                new_tops[name] = top + added[name].count()
-        if commit:
-            store.commit(run_id, pending.select("poll_id").distinct(), new_tops, once)
-    finally:
-        pending.unpersist()
+    # Written once for all tables: each step reads only its own columns of it.
+    pending = stored(clean, "pending")
+    runs = store.committed_runs()
+    current = store.tables(runs)
+    tops = store.max_ids(runs)
+    run_id = store.new_run_id()
+    views: dict[str, DataFrame] = {}
+    added: dict[str, DataFrame] = {}
+    new_tops: dict[str, int] = {}
+    for name in tables:
+        spec = specs[name]
+        known = current
+        if "reading_time_taken" in spec.key:
+            # Only stored readings in the batch's time range can share its keys.
+            t_us = F.unix_micros("reading_time_taken")
+            first, last = pending.agg(F.min(t_us), F.max(t_us)).collect()[0]
+            if first is not None:
+                known = {**current, name: store.readings_between(first, last, runs)}
+        top = tops.get(name, 0) if spec.id_column else 0
+        rows = N.new_table_rows(spec, pending, known, views, top)
+        if name != "reading":
+            # Dimension-sized: cut the lineage so children look up a fixed set of new rows.
+            rows = rows.checkpoint(eager=True)
+            views[name] = N.lookup_view(spec, current, rows)
+        added[name] = store.stage(run_id, name, rows)
+        if spec.id_column:
+            new_tops[name] = top + added[name].count()
+    if commit:
+        store.commit(run_id, pending.select("poll_id").distinct(), new_tops, once)
     return added
 
 
@@ -99,17 +96,6 @@ def rows_added(spark: SparkSession, added: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rows_added bigint")
 
 
-def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transform every poll once and keep the clean rows for all nine load steps.
-
-    The rows are checkpointed to the shared checkpoint folder: one write,
-    no per-poll folders, and a lost executor re-reads them instead of
-    re-running the transform.
-    """
-    checkpoint_root(spark)
-    return transform_rows(spark, data_dir).checkpoint(eager=True)
-
-
 def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> ParquetStore:
     use_utc(spark)
     return ParquetStore(spark, store_root or scratch_dir(spark, "store"), seed_dir=data_dir)
@@ -117,7 +103,8 @@ def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> Parque
 
 def _load_upto(spark: SparkSession, data_dir: str, table: str, store_root: str | None = None) -> DataFrame:
     tables = LOAD_ORDER[: LOAD_ORDER.index(table) + 1]
-    added = load_polls(spark, _clean_table(spark, data_dir), _store(spark, data_dir, store_root), tables=tables)
+    clean = transform_rows(spark, data_dir, columns=N.needed_columns([SINGLE_KEY_SPECS[name] for name in tables]))
+    added = load_polls(spark, clean, _store(spark, data_dir, store_root), tables=tables)
     return added[table]
 
 
@@ -168,7 +155,7 @@ def fact_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_store(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The load job: every poll's clean rows into the nine tables; rows added per table."""
-    added = load_polls(spark, _clean_table(spark, data_dir), _store(spark, data_dir, store_root))
+    added = load_polls(spark, transform_rows(spark, data_dir), _store(spark, data_dir, store_root))
     return rows_added(spark, added)
 
 
@@ -195,7 +182,7 @@ def merge_botanist_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_store_composite_keys(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The load job with composite natural keys for readings, cities and origins."""
-    added = load_polls(spark, _clean_table(spark, data_dir), _store(spark, data_dir, store_root),
+    added = load_polls(spark, transform_rows(spark, data_dir), _store(spark, data_dir, store_root),
                        specs=COMPOSITE_KEY_SPECS)
     return rows_added(spark, added)
 
@@ -217,7 +204,7 @@ def replay_landed_polls(spark: SparkSession, data_dir: str, stop_after_poll: int
     interrupted run's files are never read. Returns the rows added per
     table from the seed to the final state.
     """
-    clean = _clean_table(spark, data_dir)
+    clean = stored(transform_rows(spark, data_dir), "transformed")
     store = _store(spark, data_dir, store_root)
     if stop_after_poll is None:
         bounds = clean.agg(F.min("poll_id"), F.max("poll_id")).collect()[0]

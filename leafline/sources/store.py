@@ -232,7 +232,8 @@ class ParquetStore:
         (
             polls.select(F.lit(run_id).alias("load_run"), F.col("poll_id").cast("long"),
                          F.current_timestamp().alias("committed_at"), F.lit(load_name).cast("string").alias("load_name"))
-            .coalesce(1)
+            # Unlike coalesce, this leaves the work behind ``polls`` spread over its own tasks.
+            .repartition(1)
             .write.mode("append")
             .parquet(f"{self.root}/{_COMMITS}")
         )

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from leafline.plans.store_reports import close_day
 from leafline.schemas import STORE_SCHEMAS
@@ -60,3 +62,13 @@ def test_archived_readings_leave_the_store_and_do_not_return(spark, store, tmp_p
     assert ids(store.readings_between(*day, store.committed_runs())) == [1, 2, 101]  # loads still know the removed times
     load(store, "run2", readings(spark, ["2026-03-02 07:00:00"], first_id=5))
     assert ids(store.table("reading")) == [2, 3, 4, 5, 100, 102]
+
+
+def test_commit_leaves_the_work_behind_its_polls_in_separate_tasks(spark, tmp_path):
+    def own_task(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"poll_id": [TaskContext.get().partitionId()] * len(batch)})
+
+    store = ParquetStore(spark, str(tmp_path))
+    store.commit("run", spark.range(0, 8, 1, 4).mapInArrow(own_task, "poll_id long"))
+    assert sorted(r.poll_id for r in store.loaded_polls().collect()) == [0, 1, 2, 3]
