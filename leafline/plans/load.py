@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.operators import normalize as N
+from leafline.operators.alerts import flag_alerts
+from leafline.operators.cleaning import RECORD_KEY, clean_flat, distinct_records, flatten_records
 from leafline.operators.constraints import constraint_violations as check_constraints
 from leafline.operators.identities import merge_identities
 from leafline.operators.positions import with_dense_position
 from leafline.operators.reconciliation import load_outcomes, outcomes_per_poll
 from leafline.plans.extract import extract_polls
 from leafline.plans.transform import (
-    TRANSFORM_POLL_SQL, clean_rows, read_clean_table, transform_rows, write_clean_table,
+    MEASURES, TRANSFORM_POLL_SQL, clean_rows, landed_polls, read_clean_table, transform_rows, write_clean_table,
 )
 from leafline.schemas import (
-    COMPOSITE_KEY_SPECS, LOAD_ORDER, SINGLE_KEY_SPECS, STORE_SCHEMAS, ParentLink, TableSpec,
+    CLEAN_ROW, COMPOSITE_KEY_SPECS, LOAD_ORDER, SINGLE_KEY_SPECS, STORE_SCHEMAS, ParentLink, TableSpec,
 )
 from leafline.session import checkpoint_root, scratch_dir, use_utc
 from leafline.sources.store import ParquetStore
@@ -107,7 +109,9 @@ def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     re-running the transform.
     """
     checkpoint_root(spark)
-    return transform_rows(spark, data_dir).checkpoint(eager=True)
+    rows = clean_flat(flatten_records(landed_polls(spark, data_dir)))
+    population = distinct_records(rows.select(*RECORD_KEY, *MEASURES))
+    return flag_alerts(distinct_records(rows), population=population).select(*CLEAN_ROW.fieldNames()).checkpoint(eager=True)
 
 
 def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> ParquetStore:
