@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leafline.operators import normalize as N
 from leafline.plans import load as L
 from leafline.plans.transform import transform_rows
-from leafline.schemas import COMPOSITE_KEY_SPECS, LOAD_ORDER, SINGLE_KEY_SPECS, STORE_SCHEMAS
+from leafline.schemas import COMPOSITE_KEY_SPECS, LOAD_ORDER, SENSOR_POLL, SINGLE_KEY_SPECS, STORE_SCHEMAS
 from leafline.sources.store import ParquetStore
 from leafline.sources.tables import read_table
 
@@ -224,3 +224,21 @@ def test_two_loads_equal_one_combined_load(spark, odd_dir, tmp_path):
     L.load_polls(spark, clean_df.where(F.col("poll_id") > middle), twice)
     for name in LOAD_ORDER:
         assert _rows(_collect(once.table(name)), name) == _rows(_collect(twice.table(name)), name), name
+
+
+def test_a_load_keeps_each_record_once_with_only_the_columns_of_its_tables(spark, tmp_path):
+    records = [(poll, endpoint, {"country": "Peru", "city": "lima"}) for poll in (1, 2) for endpoint in (1, 2, 2)]
+    landed = spark.createDataFrame(records, "poll_id long, endpoint_id long, origin_location struct<country: string, city: string>")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SENSOR_POLL.fields if f.name not in landed.columns]
+    landed.select("*", *missing).write.parquet(str(tmp_path / "sensor_polls.parquet"))
+    rows = L._clean_table(spark, str(tmp_path), ("country", "city"))
+    assert sorted(map(tuple, rows.collect())) == [(p, e, "Peru", "Lima") for p in (1, 2) for e in (1, 2)]
+
+
+def test_of_plants_described_alike_only_the_first_poll_is_compared(spark):
+    rows = spark.createDataFrame([(3, 1, "Peru"), (2, 1, "Peru"), (2, 0, "Peru"), (1, 5, "Chile"), (4, 0, None)],
+                                 "poll_id long, endpoint_id long, country_name string")
+    left = N.first_polls(rows)
+    assert sorted(map(tuple, left.collect()), key=str) == [(1, 5, "Chile"), (2, 0, "Peru"), (2, 1, "Peru"), (4, 0, None)]
+    firsts = N.first_per_key(left.where("country_name is not null"), ("country_name",))
+    assert sorted(map(tuple, firsts.select("country_name", "poll_id", "endpoint_id").collect())) == [("Chile", 1, 5), ("Peru", 2, 0)]
