@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from leafline.operators.summaries import read_summary_archive
 from leafline.plans.load import load_polls, store_growth
@@ -11,7 +12,8 @@ from leafline.schemas import SENSOR_POLL
 from leafline.sources.store import ParquetStore
 from leafline.streaming import jobs
 from leafline.streaming.days import DailyTotals
-from leafline.streaming.sources import CLEAN_STREAM_ROW, stop_when_idle
+from leafline.streaming.polls import PollBuffer
+from leafline.streaming.sources import CLEAN_STREAM_ROW, row_clean_stream, stop_when_idle
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -147,3 +149,25 @@ def test_scheduled_ingest_stops_and_resumes_with_each_poll_once(spark, tmp_path,
         assert sorted(r.poll_id for r in store.loaded_polls().collect()) == loaded
     times = [r.reading_time_taken for r in store.appended("reading").collect()]
     assert len(times) == 6 + 3 * 5 and len(set(times)) == len(times)
+
+
+def _sparse_records(spark, rows, columns):
+    given = spark.createDataFrame(rows, columns)
+    return given.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in SENSOR_POLL.fields if f.name not in given.columns])
+
+
+def test_a_cleaned_stream_has_only_the_named_columns(spark):
+    records = _sparse_records(spark, [(1, 7, "fault"), (2, 8, None)], "poll_id long, plant_id long, error string")
+    rows = row_clean_stream(records, "plant_id", "reading_error")
+    assert sorted(map(tuple, rows.collect())) == [(7, True), (8, False)]
+
+
+def test_a_poll_landed_with_few_fields_is_released_with_nulls_for_the_others(spark, tmp_path):
+    values = [(1, e, dt.datetime(2024, 1, 1), 40.0 if e == 9 else 20.0) for e in range(10)]
+    landed = spark.createDataFrame(values, "poll_id long, endpoint_id long, received_at timestamp, temperature double")
+    released = []
+    buffer = PollBuffer(spark, str(tmp_path))
+    buffer.land(landed, 0)
+    buffer.drain(lambda rows, _: released.extend(rows.collect()))
+    assert len(released) == 10 and [r.endpoint_id for r in released if r.reading_alert] == [9]
+    assert {r.botanist_email for r in released} == {None}
