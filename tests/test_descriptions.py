@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from leafline.operators.cleaning import distinct_wide_records
-from leafline.operators.descriptions import gathered, without_descriptions
+from leafline.operators.descriptions import described, gathered, without_descriptions
 from leafline.plans.transform import flatten_readings
 from leafline.schemas import SENSOR_POLL
 
@@ -37,6 +37,12 @@ def test_copies_are_dropped_also_with_null_keys(spark):
     assert _sorted(distinct_wide_records(landed)) == _sorted(landed.distinct())
 
 
+def test_described_rows_are_unchanged_and_not_moved(spark):
+    records = _records(spark, 60)
+    rows, texts = without_descriptions(records, ["name", "scientific_name", "botanist"])
+    assert described(rows, texts).select(*records.columns).collect() == records.collect()
+
+
 def test_gathered_rows_are_unchanged_and_together(spark):
     records = _records(spark, 300).repartition(4)
     found = gathered(records, "poll_id")
