@@ -113,8 +113,9 @@ def _clean_table(spark: SparkSession, data_dir: str, tables: Sequence[str] = LOA
     measures alone, so the texts of a row are never shuffled.
     """
     used = {c for name in tables for c in N.columns_used(specs[name])}
-    rows = clean_flat(flatten_records(landed_polls(spark, data_dir)).select(*[c for c in CLEAN_ROW.fieldNames() if c in used and c != "reading_alert"]))
-    rows = stored(distinct_wide_records(rows), "clean")
+    rows = flatten_records(landed_polls(spark, data_dir)).select(*[c for c in CLEAN_ROW.fieldNames() if c in used and c != "reading_alert"])
+    # Copies are removed first: it reads the records three times, and cleaning them each time takes longest.
+    rows = stored(clean_flat(distinct_wide_records(rows)), "clean")
     return flag_alerts(rows) if "reading_alert" in used else rows
 
 
