@@ -13,7 +13,7 @@ from leafline.sources.store import ParquetStore
 from leafline.streaming import jobs
 from leafline.streaming.days import DailyTotals
 from leafline.streaming.polls import PollBuffer
-from leafline.streaming.sources import CLEAN_STREAM_ROW, row_clean_stream, stop_when_idle
+from leafline.streaming.sources import CLEAN_STREAM_ROW, clean_row_stream, row_clean_stream, run_available, stop_when_idle
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -162,6 +162,15 @@ def test_a_cleaned_stream_has_only_the_named_columns(spark):
     assert sorted(map(tuple, rows.collect())) == [(7, True), (8, False)]
 
 
+def test_copies_of_clean_rows_are_found_with_only_the_named_columns(spark, tmp_path):
+    spark.createDataFrame([_taken(1, START, 20.0)] * 2, CLEAN_STREAM_ROW).write.parquet(str(tmp_path / "rows"))
+    stream = clean_row_stream(spark, str(tmp_path / "rows"), columns=["plant_id"])
+    assert stream.columns == ["poll_id", "endpoint_id", "received_at", "plant_id"]
+    found = []
+    run_available(stream.writeStream.foreachBatch(lambda rows, _: found.extend(rows.collect())), str(tmp_path / "checkpoint"))
+    assert [r.plant_id for r in found] == [1]
+
+
 def test_a_poll_landed_with_few_fields_is_released_with_nulls_for_the_others(spark, tmp_path):
     values = [(1, e, dt.datetime(2024, 1, 1), 40.0 if e == 9 else 20.0) for e in range(10)]
     landed = spark.createDataFrame(values, "poll_id long, endpoint_id long, received_at timestamp, temperature double")
