@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from leafline.functions.text import clean_email, clean_phone, title_case
 from leafline.functions.times import parse_iso_utc
+from leafline.operators.descriptions import described, describing, without_descriptions
+from leafline.session import stored
 
 RECORD_KEY = ["poll_id", "endpoint_id"]
 
@@ -39,15 +41,22 @@ def distinct_wide_records(records: DataFrame) -> DataFrame:
 
     A record whose key landed once has no copy, so it stays where it is. Only the
     keys are shuffled, to mark those that landed more often in a bit map of fixed
-    size, and then the records that the map marks. ``records`` is read three times.
+    size, and then the records that the map marks, without the texts that describe
+    their plant. So little is moved also where most records landed more than once.
     """
     slot = F.pmod(F.xxhash64(*RECORD_KEY), F.lit(MAP_BITS))
     again = records.groupBy(*RECORD_KEY).count().where("count > 1").select(slot.alias("_slot"))
-    marks = again.groupBy(F.expr("_slot div 64").alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 as int))")).alias("_mask"))
+    marks = stored(again.groupBy(F.expr("_slot div 64").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 as int))")).alias("_mask")), "landed-again")
     rows = records.withColumn("_slot", slot).join(F.broadcast(marks), F.expr("_slot div 64 = _word"), "left")
     marked = F.expr("coalesce(getbit(_mask, cast(_slot % 64 as int)), 0) = 1")
-    return rows.where(~marked).select(*records.columns).union(rows.where(marked).select(*records.columns).distinct())
+    copied, names = rows.where(marked).select(*records.columns), describing(records.columns)
+    if names:
+        moved, descriptions = without_descriptions(copied, names)
+        copied = described(moved.distinct(), descriptions).select(*records.columns)
+    else:
+        copied = copied.distinct()
+    return rows.where(~marked).select(*records.columns).union(copied)
 
 
 def _nan_to_null(c: Column) -> Column:

@@ -53,7 +53,7 @@ def clean_rows(records: DataFrame) -> DataFrame:
 
 def flatten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested poll records as the 23 flat reading columns, text untouched."""
-    return flatten_records(distinct_polls(spark, data_dir))
+    return distinct_wide_records(flatten_records(landed_polls(spark, data_dir)))
 
 
 def title_case_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def flag_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened and cleaned records, before alert flagging."""
-    return clean_flat(flatten_records(distinct_polls(spark, data_dir)))
+    return transform_rows(spark, data_dir, columns=[c for c in CLEAN_ROW.fieldNames() if c != "reading_alert"])
 
 
 def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,26 +123,25 @@ def transform_rows(spark: SparkSession, data_dir: str, poll_ids: Sequence[int] |
 
     Alert statistics come from a second read of the record key and the two
     measures alone, and only if ``reading_alert`` is asked for. Where many
-    columns describe the plant, these are not shuffled with the rows: the
-    distinct descriptions are kept as a table of their own.
+    columns describe the plant, these are neither shuffled nor cleaned with the
+    rows: the distinct descriptions are kept as a table of their own.
     """
-    landed = landed_polls(spark, data_dir, poll_ids)
-    clean = clean_flat(flatten_records(landed))
+    flat = flatten_records(landed_polls(spark, data_dir, poll_ids))
     needed = dict.fromkeys([*RECORD_KEY, *columns])
+    alerts = "reading_alert" in needed
+    if alerts:
+        needed = dict.fromkeys([c for c in needed if c != "reading_alert"] + [*MEASURES, "reading_error"])
     texts = describing(list(needed))
     if texts:
-        rows = flatten_records(distinct_wide_records(landed))
-        if "reading_alert" not in needed:
-            return clean_flat(rows).select(*columns)
-        rows, _ = without_descriptions(rows, texts)
-        _, descriptions = without_descriptions(flatten_records(landed), texts)
-        rows = flag_alerts_op(clean_flat(rows), population=distinct_records(clean.select(*RECORD_KEY, *MEASURES)))
-        return described(rows, clean_flat(descriptions)).select(*columns)
-    if "reading_alert" not in needed:
-        return distinct_records(clean.select(*needed)).select(*columns)
-    needed = dict.fromkeys([c for c in needed if c != "reading_alert"] + [*MEASURES, "reading_error"])
-    population = distinct_records(clean.select(*RECORD_KEY, *MEASURES))
-    return flag_alerts_op(distinct_records(clean.select(*needed)), population=population).select(*columns)
+        rows, descriptions = without_descriptions(flat.select(*needed), texts)
+        rows = clean_flat(distinct_wide_records(rows))
+    else:
+        rows = distinct_records(clean_flat(flat.select(*needed)))
+    if alerts:
+        rows = flag_alerts_op(rows, population=distinct_records(flat.select(*RECORD_KEY, *MEASURES)))
+    if texts:
+        rows = described(rows, clean_flat(descriptions))
+    return rows.select(*columns)
 
 
 def write_clean_table(rows: DataFrame, path: str) -> None:

@@ -37,6 +37,13 @@ def test_copies_are_dropped_also_with_null_keys(spark):
     assert _sorted(distinct_wide_records(landed)) == _sorted(landed.distinct())
 
 
+def test_copied_records_are_moved_without_their_texts(spark):
+    records = _records(spark, 60)
+    plan = distinct_wide_records(records.union(records).repartition(3))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("botanist" in line or "images" in line for line in moved)
+
+
 def test_described_rows_are_unchanged_and_not_moved(spark):
     records = _records(spark, 60)
     rows, texts = without_descriptions(records, ["name", "scientific_name", "botanist"])
