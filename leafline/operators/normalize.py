@@ -136,9 +136,17 @@ def new_table_rows(spec: TableSpec, clean: DataFrame, store: dict[str, DataFrame
     rows = candidates(spec, clean)
     if "reading_time_taken" not in spec.key:
         rows = first_polls(rows)
+    # Ids take the place of the texts that name a parent before rows are shuffled by key.
+    early = [link for link in spec.parents if link.id_column not in spec.key and not set(link.child_keys) & set(spec.key)]
+    for link in early:
+        rows = resolve_parent(rows, link, views[link.table])
+    texts = {c for link in early for c in link.child_keys} - {link.id_column for link in early}
+    later = {c for link in spec.parents if link not in early for c in link.child_keys}
+    rows = rows.drop(*texts - later - set(spec.columns) - set(ORDER))
     rows = unseen(first_per_key(rows, spec.key), spec, store)
     for link in spec.parents:
-        rows = resolve_parent(rows, link, views[link.table])
+        if link not in early:
+            rows = resolve_parent(rows, link, views[link.table])
     if spec.id_column is not None:
         rows = with_dense_position(rows, [F.col(c) for c in ORDER], name=spec.id_column, offset=max_id)
     schema = STORE_SCHEMAS[spec.name]

@@ -20,6 +20,7 @@ from leafline.operators import normalize as N
 from leafline.operators.alerts import flag_alerts
 from leafline.operators.cleaning import clean_flat, distinct_wide_records, flatten_records
 from leafline.operators.constraints import constraint_violations as check_constraints
+from leafline.operators.descriptions import DESCRIBING, described, without_descriptions
 from leafline.operators.identities import merge_identities
 from leafline.operators.positions import with_dense_position
 from leafline.operators.reconciliation import load_outcomes, outcomes_per_poll
@@ -69,6 +70,9 @@ def load_polls(
     current = store.tables(runs)
     tops = store.max_ids(runs)
     run_id = store.new_run_id()
+    # All tables but the readings are made of what few rows say: the first of each plant's description.
+    describing = dict.fromkeys(c for name in tables if name != "reading" for c in N.columns_used(specs[name]))
+    first = stored(N.first_polls(pending.select(*describing)), "first-polls")
     views: dict[str, DataFrame] = {}
     added: dict[str, DataFrame] = {}
     new_tops: dict[str, int] = {}
@@ -82,7 +86,7 @@ def load_polls(
             if first is not None:
                 known = {**current, name: store.readings_between(first, last, runs)}
         top = tops.get(name, 0) if spec.id_column else 0
-        rows = N.new_table_rows(spec, pending, known, views, top)
+        rows = N.new_table_rows(spec, pending if name == "reading" else first, known, views, top)
         if name != "reading":
             # Dimension-sized: cut the lineage so children look up a fixed set of new rows.
             rows = stored(rows, f"new_{name}")
@@ -109,14 +113,16 @@ def _clean_table(spark: SparkSession, data_dir: str, tables: Sequence[str] = LOA
     """Clean every poll once and keep the rows for all load steps, with the columns that ``tables`` are made of.
 
     The rows are one compressed table in the shared folder, without per-poll
-    folders. Alert flags are added when they are read: that takes a poll's
-    measures alone, so the texts of a row are never shuffled.
+    folders, and the distinct descriptions of plants another. Descriptions and
+    alert flags are added when the rows are read, so texts are never shuffled.
     """
     used = {c for name in tables for c in N.columns_used(specs[name])}
-    rows = flatten_records(landed_polls(spark, data_dir)).select(*[c for c in CLEAN_ROW.fieldNames() if c in used and c != "reading_alert"])
-    # Copies are removed first: it reads the records three times, and cleaning them each time takes longest.
+    columns = [c for c in CLEAN_ROW.fieldNames() if c in used and c != "reading_alert"]
+    rows, descriptions = without_descriptions(
+        flatten_records(landed_polls(spark, data_dir)).select(*columns), [c for c in columns if c in DESCRIBING])
     rows = stored(clean_flat(distinct_wide_records(rows)), "clean")
-    return flag_alerts(rows) if "reading_alert" in used else rows
+    rows = described(flag_alerts(rows) if "reading_alert" in used else rows, clean_flat(descriptions))
+    return rows.select(*[c for c in CLEAN_ROW.fieldNames() if c in used])
 
 
 def _store(spark: SparkSession, data_dir: str, store_root: str | None) -> ParquetStore:

@@ -242,3 +242,16 @@ def test_of_plants_described_alike_only_the_first_poll_is_compared(spark):
     assert sorted(map(tuple, left.collect()), key=str) == [(1, 5, "Chile"), (2, 0, "Peru"), (2, 1, "Peru"), (4, 0, None)]
     firsts = N.first_per_key(left.where("country_name is not null"), ("country_name",))
     assert sorted(map(tuple, firsts.select("country_name", "poll_id", "endpoint_id").collect())) == [("Chile", 1, 5), ("Peru", 2, 0)]
+
+
+def test_steps_before_the_readings_look_at_each_plant_once(spark, tmp_path, monkeypatch):
+    seen, new_table_rows = [], N.new_table_rows
+
+    def counted(spec, clean, *rest):
+        seen.append(clean.count())
+        return new_table_rows(spec, clean, *rest)
+
+    monkeypatch.setattr(N, "new_table_rows", counted)
+    clean = spark.range(200).select((F.col("id") / 2).cast("long").alias("poll_id"), (F.col("id") % 2).alias("endpoint_id"), F.lit("Peru").alias("country_name"))
+    added = L.load_polls(spark, clean, ParquetStore(spark, str(tmp_path / "store")), tables=("country",))
+    assert seen == [2] and [tuple(r) for r in added["country"].collect()] == [(1, "Peru")]
