@@ -25,19 +25,19 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str)
     return rows.join(large, keys).unionByName(rows.join(large, keys, "left_anti").join(small, keys))
 
 
-def with_mark(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` with a column ``marked``: true for each ``doc_id`` in ``ids`` and for few others, by a bit map of fixed size."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+def with_mark(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` with a column ``marked``: true for each ``key`` in ``ids`` and for few others, by a bit map of fixed size."""
+    slot = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
     marks = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("mask"))
     marked = rows.withColumn("slot", slot).join(F.broadcast(marks), F.expr("slot div 64 = word"), "left")
     return marked.withColumn("marked", F.expr("coalesce(getbit(mask, cast(slot % 64 as int)), 0) = 1")).drop("slot", "word", "mask")
 
 
-def members(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` with the columns of ``ids``, for each ``doc_id`` in ``ids``; most others are dropped before the shuffle."""
+def members(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` with the columns of ``ids``, for each ``key`` in ``ids``; most others are dropped before the shuffle."""
     # The ids may grow with the corpus, so they are never sent to every task.
-    return with_mark(rows, ids).where("marked").drop("marked").join(ids.hint("merge"), "doc_id")
+    return with_mark(rows, ids, key).where("marked").drop("marked").join(ids.hint("merge"), key)
 
 
 def without(rows: DataFrame, ids: DataFrame) -> DataFrame:

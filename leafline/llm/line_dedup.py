@@ -141,7 +141,8 @@ def _near_lines(documents: DataFrame, lines: DataFrame, first: DataFrame) -> Dat
     """Hashes of lines that lie within one edit of an earlier, different line."""
     halves = lines.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("half")
-    candidates = halves.join(shared, "half").select("hash").distinct()
+    # Few halves are shared, so most lines are left out before they are shuffled.
+    candidates = members(halves, stored(shared, "shared-halves"), "half").select("hash").distinct()
     places = first.join(candidates, "hash").groupBy("first.doc_id").agg(F.collect_set("first.line").alias("lines"))
     places = stored(places, "line-places")
     variants = stored(members(documents, places).select("doc_id", "text", "lines").mapInArrow(_find_variants, _VARIANTS), "line-variants")
@@ -173,9 +174,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = stored(documents.mapInArrow(_find_lines, _LINES), "lines")
     first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times"))
     near = _near_lines(documents, lines, first).withColumn("near", F.lit(True))
-    repeated = first.join(near, "hash", "left").where("times > 1 or near").select("hash", "first", "near")
+    repeated = stored(first.join(near, "hash", "left").where("times > 1 or near").select("hash", "first", "near"), "repeated-hashes")
     return (
-        lines.join(repeated, "hash")
+        members(lines.select("doc_id", "line", "hash"), repeated, "hash")
         .where("near or struct(doc_id, line) <> first")
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias("lines"))

@@ -144,6 +144,13 @@ def test_lines_within_one_word_of_an_earlier_one_go(spark):
     assert found == [(texts[0], 0), ("", 2), ("x", 1), ("", 1), (texts[4], 0), (None, 0), ("", 0), ("a b c d e", 1)]
 
 
+def test_lines_without_a_match_are_not_shuffled_to_find_repeats(spark):
+    docs = spark.createDataFrame([(1, "one line\nanother line"), (2, "one line")], "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs)
+    assert "getbit" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(2, [0])]
+
+
 def test_lines_equal_brute_force(spark):
     """Short lines, scripts without spaces, blank lines and lines at the bound of ten words, with copies and near copies of each."""
     rng = random.Random(6)
